@@ -83,5 +83,6 @@ def city_code(sender_city: Column) -> Column:
 
 
 def base36_rank(rank: Column, width: int = 4) -> Column:
-    """0-based rank in base 36 (digits 0-9A-Z), left-padded with 0 to ``width``."""
-    return F.lpad(F.upper(F.conv(rank.cast("string"), 10, 36)), width, "0")
+    """0-based rank in base 36 (digits 0-9A-Z), left-padded with 0 to ``width`` (never cut)."""
+    digits = F.upper(F.conv(rank.cast("string"), 10, 36))
+    return F.when(F.char_length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0"))

@@ -12,10 +12,12 @@ deliveries completed before its order day.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,10 @@ MODEL_SCHEMA = ("intercept double, w_distance double, w_weight double, w_volumet
                 "w_express double, n_rows bigint")
 _PAIRS = [(i, j) for i in range(4) for j in range(i, 4)]
 
+# The per-batch solver runs in Python workers; ship this module's code with the
+# task so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def is_express(service: Column) -> Column:
     return F.when(service == "EXPRESS", F.lit(1)).otherwise(F.lit(0))

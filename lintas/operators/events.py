@@ -157,12 +157,67 @@ def dedupe_events(decoded: DataFrame) -> DataFrame:
     first record are repeats.  The per-id minimum is aggregated map-side first, so
     a hot id does not gather its rows in one task.
     """
-    has_id = F.col("event_id").isNotNull() & (F.col("event_id") != "")
+    has_id = F.coalesce(F.col("event_id") != "", F.lit(False))
     first = (decoded.where(has_id)
              .groupBy("event_id")
              .agg(F.min(F.struct("record_ts", "partition", "offset", "topic")).alias("first")))
     kept = first.select(F.col("first.topic").alias("topic"), F.col("first.partition").alias("partition"),
                         F.col("first.offset").alias("offset"), "event_id")
-    no_id = decoded.where(~has_id | F.col("event_id").isNull()).select("topic", "partition", "offset",
-                                                                       "event_id")
+    no_id = decoded.where(~has_id).select("topic", "partition", "offset", "event_id")
     return kept.unionByName(no_id)
+
+
+MAX_ATTEMPTS = 5
+
+
+def _classify(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Each record of the three topics with the first reason the warehouse cannot apply it."""
+    route = topic_route(F.col("topic"))
+    rows = decoded.withColumn("route", route).where(F.col("route").isNotNull()) \
+        .withColumn("waybill", F.when(~F.col("malformed"), _waybill(F.col("route"))))
+    time_text = F.when(F.col("route") == "tracking", first_present(F.col("ts_text"), F.col("occurred_at"))) \
+        .otherwise(blank_to_null(F.col("occurred_at")))
+    rows = rows.withColumn("event_instant", event_times(time_text, F.col("record_ts"))[1]) \
+        .withColumn("courier_id", F.when(F.col("route") == "shipping", blank_to_null(_meta("courier_id"))))
+    known_orders = orders.select(F.col("awb").alias("waybill"), F.lit(True).alias("known_order"))
+    first_order = (rows.where((F.col("route") == "order") & F.col("waybill").isNotNull())
+                   .groupBy("waybill").agg(F.min("event_instant").alias("first_order_at")))
+    known_couriers = couriers.select(F.col("id").alias("courier_id"), F.lit(True).alias("known_courier"))
+    with_refs = (rows.join(known_orders, "waybill", "left").join(first_order, "waybill", "left"))
+    ship_ids = with_refs.where(F.col("courier_id").isNotNull()).join(known_couriers, "courier_id", "left")
+    no_ids = with_refs.where(F.col("courier_id").isNull()).withColumn("known_courier", F.lit(None).cast("boolean"))
+    rows = ship_ids.unionByName(no_ids)
+    later_kind = F.col("route").isin("shipping", "tracking")
+    reason = (F.when(F.col("malformed"), F.lit("malformed"))
+              .when(F.col("waybill").isNull(), F.lit("no_waybill"))
+              .when(F.col("known_order").isNull(), F.lit("unknown_order"))
+              .when((F.col("route") == "shipping") & F.col("known_courier").isNull(), F.lit("unknown_courier"))
+              .when(later_kind & (F.col("first_order_at").isNull()
+                                  | (F.col("event_instant") < F.col("first_order_at"))), F.lit("before_order")))
+    return rows.withColumn("reason", reason)
+
+
+def dead_letters(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Records the warehouse load cannot apply, each with its reason and attempt 1."""
+    failing = _classify(decoded, orders, couriers).where(F.col("reason").isNotNull())
+    return failing.select("topic", "partition", "offset", "reason", F.lit(1).alias("attempts"))
+
+
+def replay_dead_letters(letters: DataFrame, decoded: DataFrame, orders: DataFrame,
+                        couriers: DataFrame) -> DataFrame:
+    """Re-check letters against the current orders and couriers.
+
+    Returns the letters with ``state``: ``resolved`` (now applicable, to be fed
+    back into the event log), ``retry`` (attempts + 1) or ``abandoned`` once
+    attempts reach the limit.
+    """
+    keys = ["topic", "partition", "offset"]
+    again = _classify(decoded.join(letters.select(*keys).distinct(), keys, "left_semi"), orders, couriers) \
+        .select(*keys, F.col("reason").alias("new_reason")).distinct()
+    joined = letters.join(again, keys, "left")
+    attempts = F.col("attempts") + F.lit(1)
+    state = (F.when(F.col("new_reason").isNull(), F.lit("resolved"))
+             .when(attempts >= MAX_ATTEMPTS, F.lit("abandoned")).otherwise(F.lit("retry")))
+    return joined.select(*keys, F.coalesce("new_reason", "reason").alias("reason"),
+                         F.when(F.col("new_reason").isNull(), F.col("attempts")).otherwise(attempts)
+                         .alias("attempts"), state.alias("state"))

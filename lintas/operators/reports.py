@@ -94,9 +94,16 @@ def channel_rates(notifications: DataFrame) -> DataFrame:
 
 def _aligned(df: DataFrame, order_col: str, names: list[tuple[str, str]]) -> DataFrame:
     """One row holding parallel, equally ordered arrays of a small grouped result."""
-    rows = F.sort_array(F.collect_list(F.struct(order_col, *[c for c, _ in names])))
+    fields = [order_col] + [c for c, _ in names if c != order_col]
+    rows = F.sort_array(F.collect_list(F.struct(*fields)))
     agg = df.agg(rows.alias("rows"))
-    return agg.select(*[F.transform("rows", lambda r, c=c: r[c]).alias(alias) for c, alias in names])
+    return agg.select(*[F.transform("rows", _field_getter(c)).alias(alias) for c, alias in names])
+
+
+def _field_getter(name: str):
+    def get(row: Column) -> Column:
+        return row.getField(name)
+    return get
 
 
 def dashboard_snapshot(fact: DataFrame, notifications: DataFrame) -> DataFrame:
