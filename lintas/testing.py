@@ -31,12 +31,12 @@ def _norm(v):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
