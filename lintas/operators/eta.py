@@ -160,19 +160,22 @@ def predict_eta(orders: DataFrame, model: DataFrame) -> DataFrame:
 def daily_models(training: DataFrame, order_days: DataFrame) -> DataFrame:
     """Per order day d: training_rows and the model fitted on deliveries of days before d.
 
-    Both inputs are reduced to one row per calendar day before the running
-    window, so the unpartitioned window sees a few thousand rows at most.
-    Days with fewer than 3 earlier deliveries have null coefficients.
+    Delivery days (with their moment sums) and order days (with zero sums) are
+    stacked into one day-level table, and one running window sums everything
+    strictly before each day; that table has a few thousand rows at most,
+    whatever the data volume.  Days with fewer than 3 earlier deliveries have
+    null coefficients.
     """
-    daily = moment_sums(training.withColumn("day", F.to_date("delivered_at")), "day")
-    days = order_days.select("day").distinct()
+    daily = moment_sums(training.withColumn("day", F.to_date("delivered_at")), "day") \
+        .withColumn("is_order_day", F.lit(False))
     zero = {c: F.lit(0).cast("bigint" if c == "n" else "double") for c in SUM_COLUMNS}
-    grid = (days.join(daily, "day", "full_outer")
-            .select("day", *[F.coalesce(F.col(c), zero[c]).alias(c) for c in SUM_COLUMNS]))
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    cumulative = (grid.select("day", *[F.coalesce(F.sum(c).over(before), zero[c]).alias(c)
-                                       for c in SUM_COLUMNS])
-                  .join(days, "day", "left_semi"))
+    days = order_days.select("day").distinct().select(
+        "day", *[zero[c].alias(c) for c in SUM_COLUMNS], F.lit(True).alias("is_order_day"))
+    stacked = daily.unionByName(days).withColumn("day_no", F.unix_date("day"))
+    before = Window.orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
+    cumulative = (stacked.select("day", "is_order_day",
+                                 *[F.coalesce(F.sum(c).over(before), zero[c]).alias(c) for c in SUM_COLUMNS])
+                  .where("is_order_day").drop("is_order_day"))
     models = fit_from_sums(cumulative, ["day"], "day date").drop("n_rows")
     return cumulative.select("day", F.col("n").alias("training_rows")).join(models, "day", "left")
 

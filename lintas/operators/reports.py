@@ -66,6 +66,18 @@ def kpi_active_drivers(fact: DataFrame) -> DataFrame:
     return _with_courier(fact).agg(F.count_distinct("courier_id").alias("active_drivers"))
 
 
+def shipment_kpis(fact: DataFrame) -> DataFrame:
+    """Totals, driver averages and active drivers in one pass over the fact."""
+    courier = F.col("courier_id") != NO_COURIER
+    return fact.agg(
+        F.count(F.lit(1)).alias("total_delivery"),
+        F.coalesce(_dbl(F.sum("tarif_total")), F.lit(0.0)).alias("total_revenue"),
+        _avg_or_zero(F.col("actual_duration_hours")).alias("avg_duration_hours"),
+        _avg_or_zero(F.when(courier, F.col("driver_earnings"))).alias("avg_driver_earnings"),
+        _avg_or_zero(F.when(courier, F.col("driver_rating"))).alias("avg_driver_rating"),
+        F.count_distinct(F.when(courier, F.col("courier_id"))).alias("active_drivers"))
+
+
 def monthly_volume(fact: DataFrame) -> DataFrame:
     """Shipments per month name, years merged; one ``No Data`` row when there are none."""
     month = F.month("created_at").cast("int")
@@ -114,7 +126,7 @@ def dashboard_snapshot(fact: DataFrame, notifications: DataFrame) -> DataFrame:
     months, services, hubs and channels.
     """
     parts = [
-        kpi_totals(fact), kpi_notifications(notifications), kpi_drivers(fact), kpi_active_drivers(fact),
+        shipment_kpis(fact), kpi_notifications(notifications),
         _aligned(monthly_volume(fact), "month_num", [("month_name", "months"), ("shipments", "month_counts")]),
         _aligned(service_distribution(fact), "service_type",
                  [("service_type", "services"), ("shipments", "service_counts")]),
@@ -127,7 +139,14 @@ def dashboard_snapshot(fact: DataFrame, notifications: DataFrame) -> DataFrame:
     out = parts[0].withColumn("_one", F.lit(1))
     for part in parts[1:]:
         out = out.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+    return out.select(*DASHBOARD_COLUMNS)
+
+
+DASHBOARD_COLUMNS = [
+    "total_delivery", "total_revenue", "avg_duration_hours", "notification_count", "notification_success_rate",
+    "avg_driver_earnings", "avg_driver_rating", "active_drivers", "months", "month_counts", "services",
+    "service_counts", "warehouses", "warehouse_counts", "channels", "channel_success", "channel_failure",
+]
 
 
 def snapshot_json(snapshot: DataFrame) -> DataFrame:

@@ -103,8 +103,10 @@ def shipment_starts(log: DataFrame, orders: DataFrame, inbound: DataFrame) -> Da
              .agg(F.min("seq").alias("start"), F.max("seq").alias("last_order"),
                   F.min(F.struct("seq", "event_at")).getField("event_at").alias("started_at"),
                   F.count(F.lit(1)).alias("order_events")))
-    hubs = order_hubs(orders, inbound).withColumnRenamed("warehouse_id", "order_hub")
-    return stats.join(orders, "awb", "inner").join(hubs, "awb", "inner")
+    packages = inbound.select(F.col("resi").alias("awb"), F.col("warehouse_id").alias("inbound_hub"))
+    with_hub = (orders.join(packages, "awb", "left")
+                .withColumn("order_hub", F.coalesce("inbound_hub", F.lit(DEFAULT_HUB))).drop("inbound_hub"))
+    return stats.join(with_hub, "awb", "inner")
 
 
 def courier_ids(couriers: DataFrame) -> DataFrame:

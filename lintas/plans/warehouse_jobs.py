@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import eta, events, reports, warehouse
+from ..session import checkpoint_root
 from ..sources.tables import Tables
 
 
 class Warehouse:
-    """The warehouse built from one folder of raw tables (all lazily planned)."""
+    """The warehouse built from one folder of raw tables.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``materialize`` the shipment fold (one row per shipment) is written
+    once to the checkpoint folder and every consumer reads that copy, instead
+    of each branch of a plan folding the event log again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
         self.t = Tables(spark, base_dir)
         self.spark = spark
+        self.materialize = materialize
 
     @cached_property
     def log(self) -> DataFrame:
@@ -24,8 +31,12 @@ class Warehouse:
 
     @cached_property
     def fold(self) -> DataFrame:
-        return warehouse.shipment_fold(self.log, self.t.parcel_orders, self.t.couriers,
+        fold = warehouse.shipment_fold(self.log, self.t.parcel_orders, self.t.couriers,
                                        self.t.inbound_packages)
+        if self.materialize:
+            checkpoint_root(self.spark)
+            fold = fold.checkpoint(eager=True)
+        return fold
 
     @cached_property
     def training(self) -> DataFrame:
@@ -68,7 +79,7 @@ def shipment_status_fold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shipment_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Warehouse(spark, base_dir).fact(with_predictions=True)
+    return Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True)
 
 
 def enrich_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +106,7 @@ def resolve_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir, materialize=True)
     return warehouse.load_shipments(w.fold, w.walk_forward)
 
 
@@ -179,7 +190,7 @@ def predict_eta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eta_walk_forward(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Warehouse(spark, base_dir).walk_forward
+    return Warehouse(spark, base_dir, materialize=True).walk_forward
 
 
 def kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +226,7 @@ def channel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir, materialize=True)
     return reports.dashboard_snapshot(w.fact(), w.notifications)
 
 
@@ -241,7 +252,7 @@ def report_notification_success(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def report_eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.report_eta_accuracy(Warehouse(spark, base_dir).fact(with_predictions=True))
+    return reports.report_eta_accuracy(Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True))
 
 
 def report_hub_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,6 +275,6 @@ def report_destination_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures by year, month, service and origin province (any attributes can be chosen)."""
-    fact = Warehouse(spark, base_dir).fact(with_predictions=True)
+    fact = Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True)
     fact = fact.withColumn("year", F.year("created_at")).withColumn("month_num", F.month("created_at"))
     return reports.report_measures(fact, ["year", "month_num", "service_type", "origin_province"])
