@@ -15,7 +15,9 @@ def dedupe_event_stream(decoded: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
     bounded by the ids seen within the delay; records without an id all pass.
     """
     has_id = F.coalesce(F.col("event_id") != "", F.lit(False))
-    with_id = (decoded.where(has_id).withWatermark("record_ts", delay)
-               .dropDuplicatesWithinWatermark(["event_id"]))
+    # Watermarks need a zoned timestamp; a uniform zone shift does not change which
+    # repeats fall within the delay.
+    with_id = (decoded.where(has_id).withColumn("arrived", F.col("record_ts").cast("timestamp"))
+               .withWatermark("arrived", delay).dropDuplicatesWithinWatermark(["event_id"]))
     cols = ["topic", "partition", "offset", "event_id"]
     return with_id.select(*cols).unionByName(decoded.where(~has_id).select(*cols))
