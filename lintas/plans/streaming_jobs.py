@@ -13,6 +13,7 @@ from ..operators import eta
 from ..session import new_work_dir
 from ..sources.streams import read_event_stream
 from ..sources.tables import Tables
+from ..streaming.dispatch import StreamDispatcher, pickup_zones, start_dispatch_stream
 from ..streaming.notifications import start_notification_stream
 from ..streaming.scans import start_scan_stream
 from ..streaming.warehouse import IncrementalWarehouse, start_warehouse_stream
@@ -56,3 +57,12 @@ def stream_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _warehouse_state(spark, base_dir, f"{work}/warehouse", keep_facts=True)
     start_warehouse_stream(_records(spark, base_dir), state, f"{work}/checkpoint").awaitTermination()
     return state.latest("fact_shipment")
+
+
+def stream_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dispatch each order event as it arrives; zones come from the orders' dispatch requests."""
+    work = new_work_dir(spark, "stream_dispatch")
+    t = Tables(spark, base_dir)
+    dispatcher = StreamDispatcher(spark, f"{work}/dispatch", t.couriers, pickup_zones(t.dispatch_requests))
+    start_dispatch_stream(_records(spark, base_dir), dispatcher, f"{work}/checkpoint").awaitTermination()
+    return dispatcher.assignments().drop("batch_id")

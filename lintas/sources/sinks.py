@@ -54,8 +54,9 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    versions = list_versions(spark, root)
+def read_latest(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (older than ``before`` when given), or None."""
+    versions = [v for v in list_versions(spark, root) if before is None or v < before]
     if not versions:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
