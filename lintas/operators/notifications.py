@@ -33,9 +33,18 @@ TEMPLATES = {
 TIME_FORMAT = "dd MMM yyyy, HH:mm"
 
 
-def _field(fields: Column, name: str) -> Column:
-    matches = F.filter(F.map_entries(fields), lambda e: F.lower(e["key"]) == name)
-    return F.try_element_at(matches, F.lit(-1)).getField("value")
+FIELD_NAMES = ("event_id", "event_type", "user_id", "awb", "occurred_at", "metadata")
+
+
+def _fields(fields: Column, names: tuple[str, ...]) -> Column:
+    """struct of the named fields, keys matched ignoring case; one pass, the last matching key wins."""
+    empty = F.struct(*[F.lit(None).cast("string").alias(n) for n in names])
+
+    def step(acc: Column, entry: Column) -> Column:
+        key = F.lower(entry["key"])
+        return F.struct(*[F.when(key == n, entry["value"]).otherwise(acc[n]).alias(n) for n in names])
+
+    return F.aggregate(F.map_entries(fields), empty, step)
 
 
 def _metadata_ok(meta_text: Column) -> Column:
@@ -50,26 +59,30 @@ def _empty(c: Column) -> Column:
 
 
 def validate_notification_events(records: DataFrame) -> DataFrame:
-    """Every record with its event fields and ``reject_reason`` (null when valid)."""
+    """Every record with its event fields and ``reject_reason`` (null when valid).
+
+    Built in three projections so each case-insensitive field lookup (an
+    interpreted higher-order function) runs once per record.
+    """
     fields = F.from_json("value", "map<string,string>")
     parsed = records.select("topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
-                            "value", fields.alias("f"))
-    is_null_literal = F.trim(F.col("value")) == "null"
-    not_object = F.col("f").isNull() & ~F.coalesce(is_null_literal, F.lit(False))
-    f = F.coalesce(F.col("f"), F.create_map().cast("map<string,string>"))
-    cols = {name: _field(f, name) for name in ("event_id", "event_type", "user_id", "awb", "occurred_at",
-                                               "metadata")}
-    bad_time = cols["occurred_at"].isNotNull() & ~cols["occurred_at"].rlike(RFC3339)
-    malformed = not_object | ~_metadata_ok(cols["metadata"]) | bad_time
-    reason = (F.when(malformed, F.lit("malformed"))
-              .when(_empty(cols["user_id"]), F.lit("empty_user"))
-              .when(_empty(cols["awb"]), F.lit("empty_awb"))
-              .when(~F.coalesce(cols["event_type"].isin(*KNOWN_TYPES), F.lit(False)), F.lit("unknown_type")))
-    metadata = F.when(~malformed & cols["metadata"].isNotNull(),
-                      F.from_json(cols["metadata"], "map<string,string>"))
-    return parsed.select("topic", "partition", "offset", "record_ts",
-                         *[cols[c].alias(c) for c in ("event_id", "event_type", "user_id", "awb", "occurred_at")],
-                         metadata.alias("metadata"), reason.alias("reject_reason"))
+                            (F.col("value").isNotNull() & (F.trim(F.col("value")) == "null")).alias("null_literal"),
+                            fields.alias("f"))
+    picked = parsed.select("topic", "partition", "offset", "record_ts",
+                           (F.col("f").isNull() & ~F.col("null_literal")).alias("not_object"),
+                           _fields(F.col("f"), FIELD_NAMES).alias("e")).select(
+        "topic", "partition", "offset", "record_ts", "not_object", *[F.col(f"e.{n}").alias(n) for n in FIELD_NAMES])
+    malformed = (F.col("not_object") | ~_metadata_ok(F.col("metadata"))
+                 | (F.col("occurred_at").isNotNull() & ~F.col("occurred_at").rlike(RFC3339)))
+    checked = picked.withColumn("malformed", malformed)
+    reason = (F.when(F.col("malformed"), F.lit("malformed"))
+              .when(_empty(F.col("user_id")), F.lit("empty_user"))
+              .when(_empty(F.col("awb")), F.lit("empty_awb"))
+              .when(~F.coalesce(F.col("event_type").isin(*KNOWN_TYPES), F.lit(False)), F.lit("unknown_type")))
+    metadata = F.when(~F.col("malformed") & F.col("metadata").isNotNull(),
+                      F.from_json(F.col("metadata"), "map<string,string>"))
+    return checked.select("topic", "partition", "offset", "record_ts", "event_id", "event_type", "user_id", "awb",
+                          "occurred_at", metadata.alias("metadata"), reason.alias("reject_reason"))
 
 
 def _fill(template: str, values: dict[str, Column]) -> Column:

@@ -15,15 +15,15 @@ def notification_batch_writer(outcomes: DataFrame, root: str):
     replayed after a restart replaces its earlier attempt.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        validated = N.validate_notification_events(batch)
+        validated = N.validate_notification_events(batch).persist()
         rejected = validated.where("reject_reason IS NOT NULL").select(
             "topic", "partition", "offset", "event_id", "reject_reason")
         write_batch(rejected, f"{root}/rejected", batch_id)
-        log = N.notification_log(N.messages(N.render_notifications(validated)), outcomes)
+        log = N.notification_log(N.messages(N.render_notifications(validated)), outcomes).persist()
         write_batch(log, f"{root}/log", batch_id)
         write_batch(log, f"{root}/outbox", batch_id, partition_by=["channel"])
-        batch.unpersist()
+        log.unpersist()
+        validated.unpersist()
     return handle
 
 
