@@ -118,11 +118,19 @@ def _field_getter(name: str):
     return get
 
 
+def side_by_side(parts: list[DataFrame]) -> DataFrame:
+    """One row holding the columns of several one-row frames (a union and one reduction, no join)."""
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    columns = [c for part in parts for c in part.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
 def dashboard_snapshot(fact: DataFrame, notifications: DataFrame) -> DataFrame:
     """Eight totals and nine aligned lists as one row, all from the same fact lineage.
 
-    Each part is a one-row frame; they are put side by side with joins on a
-    constant key (one row each side), and the lists are bounded by the number of
+    Each part is a one-row frame, and the lists are bounded by the number of
     months, services, hubs and channels.
     """
     parts = [
@@ -136,9 +144,7 @@ def dashboard_snapshot(fact: DataFrame, notifications: DataFrame) -> DataFrame:
                  [("channel", "channels"), ("success_pct", "channel_success"),
                   ("failure_pct", "channel_failure")]),
     ]
-    out = parts[0].withColumn("_one", F.lit(1))
-    for part in parts[1:]:
-        out = out.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
+    out = side_by_side(parts)
     return out.select(*DASHBOARD_COLUMNS)
 
 
@@ -215,11 +221,10 @@ def report_scorecard(fact: DataFrame, notifications: DataFrame) -> DataFrame:
     shipments = fact.agg(
         F.coalesce(_dbl(F.sum("tarif_total")), F.lit(0.0)).alias("revenue"),
         F.count(F.lit(1)).alias("parcels"),
-        _avg_or_zero(F.col("distance_km")).alias("avg_distance_km")).withColumn("_one", F.lit(1))
+        _avg_or_zero(F.col("distance_km")).alias("avg_distance_km"))
     n = F.count(F.lit(1))
-    notes = notifications.agg(_pct(F.count_if(F.col("success")), n).alias("notification_success_pct")) \
-        .withColumn("_one", F.lit(1))
-    return shipments.join(F.broadcast(notes), "_one").drop("_one")
+    notes = notifications.agg(_pct(F.count_if(F.col("success")), n).alias("notification_success_pct"))
+    return side_by_side([shipments, notes])
 
 
 def report_revenue_trend(fact: DataFrame) -> DataFrame:

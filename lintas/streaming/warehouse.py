@@ -80,7 +80,8 @@ class IncrementalWarehouse:
                 "awb", F.coalesce("kept", "predicted_hours").alias("predicted_hours"))
         fact = warehouse.shipment_fact(fold, fresh_pred)
         self._replace("fact_shipment", fact, touched, batch_id)
-        write_batch(warehouse.fact_notification(written), self.path("fact_notification"), batch_id)
+        notes = warehouse.fact_notification(written).withColumn("month", F.floor(F.col("date_key") / 100))
+        write_batch(notes, self.path("fact_notification"), batch_id, partition_by=["month"])
         dim = warehouse.dim_warehouse(self.warehouses, fold, written)
         old = self.latest("dim_warehouse")
         if old is not None:
