@@ -278,3 +278,10 @@ def report_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True)
     fact = fact.withColumn("year", F.year("created_at")).withColumn("month_num", F.month("created_at"))
     return reports.report_measures(fact, ["year", "month_num", "service_type", "origin_province"])
+
+
+def shipment_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered shipments against the time promised by their delivery-time label."""
+    from ..operators.booking import promised_times
+    w = Warehouse(spark, base_dir)
+    return reports.shipment_sla_breaches(warehouse.delivery_outcomes(w.fold), promised_times(w.t.parcel_orders))

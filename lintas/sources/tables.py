@@ -73,6 +73,33 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Document collections exported as JSON lines: the scan log and the last GPS fix per courier.
+DOCUMENT_SCHEMAS: dict[str, T.StructType] = {
+    "tracking_logs": SCHEMAS["tracking_logs"],
+    "courier_locations": _struct(("courier_id", S), ("latitude", D), ("longitude", D), ("timestamp", TS)),
+}
+
+
+def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a JSON-lines export of a document collection with its declared schema."""
+    return spark.read.schema(DOCUMENT_SCHEMAS[name]).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]") \
+        .json(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, predicates: list[str] | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Scan a service table over JDBC, one task per predicate (e.g. a range of creation months)."""
+    props = dict(properties or {})
+    if predicates:
+        df = spark.read.jdbc(url, name, predicates=predicates, properties=props)
+    else:
+        df = spark.read.jdbc(url, name, properties=props)
+    wanted = SCHEMAS.get(name)
+    if wanted is None:
+        return df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields if f.name in df.columns])
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

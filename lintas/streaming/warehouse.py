@@ -88,6 +88,15 @@ class IncrementalWarehouse:
             dim = old.unionByName(dim).dropDuplicates(["warehouse_id"])
         write_version(dim, self.path("dim_warehouse"), batch_id)
 
+    def dashboard(self) -> DataFrame | None:
+        """Dashboard record of the latest committed fact version (what a 5-second poll would serve)."""
+        from ..operators.reports import dashboard_snapshot
+        fact = self.latest("fact_shipment")
+        if fact is None:
+            return None
+        notes = self.spark.read.parquet(self.path("fact_notification")).drop("batch_id", "month")
+        return dashboard_snapshot(fact, notes)
+
     def batch_handler(self):
         return lambda batch, batch_id: self.apply(batch, batch_id)
 

@@ -61,5 +61,8 @@ def test_streams_survive_restart(spark, sf001, tmp_path):
                                                  "notification_count")
     batch_fact = fold.select("awb", "order_status", "warehouse_id", "courier_id", "notification_count")
     assert fact.count() == batch_fact.count() and fact.exceptAll(batch_fact).count() == 0
+    board = state.dashboard().first()
+    assert board.total_delivery == batch_fact.count()
+    assert board.notification_count == warehouse.fact_notification(events.event_log(full)).count()
     assert spark.read.parquet(str(work / "warehouse" / "event_log")).select(*key).distinct().count() == \
         events.event_log(full).select(*key).distinct().count()
