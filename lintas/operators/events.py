@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import blank_to_null, first_present
 from ..functions.timefmt import event_times
+from .skew import salted_join
 
 # Topic names of the three event streams, and the route each one feeds.
 TOPICS = {
@@ -170,7 +171,8 @@ def dedupe_events(decoded: DataFrame) -> DataFrame:
 MAX_ATTEMPTS = 5
 
 
-def _classify(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+def _classify(decoded: DataFrame, orders: DataFrame, couriers: DataFrame,
+              hot: DataFrame | None = None) -> DataFrame:
     """Each record of the three topics with the first reason the warehouse cannot apply it."""
     route = topic_route(F.col("topic"))
     rows = decoded.withColumn("route", route).where(F.col("route").isNotNull()) \
@@ -183,7 +185,10 @@ def _classify(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> Dat
     first_order = (rows.where((F.col("route") == "order") & F.col("waybill").isNotNull())
                    .groupBy("waybill").agg(F.min("event_instant").alias("first_order_at")))
     known_couriers = couriers.select(F.col("id").alias("courier_id"), F.lit(True).alias("known_courier"))
-    with_refs = (rows.join(known_orders, "waybill", "left").join(first_order, "waybill", "left"))
+    hot_waybills = None if hot is None else hot.withColumnRenamed("awb", "waybill")
+    spread = [F.col("partition"), F.col("offset")]
+    with_refs = salted_join(salted_join(rows, known_orders, "waybill", hot_waybills, spread, "left"),
+                            first_order, "waybill", hot_waybills, spread, "left")
     ship_ids = with_refs.where(F.col("courier_id").isNotNull()).join(known_couriers, "courier_id", "left")
     no_ids = with_refs.where(F.col("courier_id").isNull()).withColumn("known_courier", F.lit(None).cast("boolean"))
     rows = ship_ids.unionByName(no_ids)
@@ -197,9 +202,14 @@ def _classify(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> Dat
     return rows.withColumn("reason", reason)
 
 
-def dead_letters(decoded: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Records the warehouse load cannot apply, each with its reason and attempt 1."""
-    failing = _classify(decoded, orders, couriers).where(F.col("reason").isNotNull())
+def dead_letters(decoded: DataFrame, orders: DataFrame, couriers: DataFrame,
+                 hot: DataFrame | None = None) -> DataFrame:
+    """Records the warehouse load cannot apply, each with its reason and attempt 1.
+
+    ``hot`` (column ``awb``) names waybills whose records are spread over
+    several tasks in the joins to orders and first order times.
+    """
+    failing = _classify(decoded, orders, couriers, hot).where(F.col("reason").isNotNull())
     return failing.select("topic", "partition", "offset", "reason", F.lit(1).alias("attempts"))
 
 

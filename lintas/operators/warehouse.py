@@ -28,6 +28,7 @@ from ..functions.locations import LEVELS, normalized_location
 from ..functions.rating import volumetric_weight
 from ..functions.text import chain_when, stable_key
 from ..functions.timefmt import date_key, hours_between
+from .skew import salted_join
 
 DEC = "decimal(18,4)"
 NO_COURIER = "N/A"
@@ -129,13 +130,14 @@ def driver_earnings(tarif_total: Column) -> Column:
     return F.lit(DRIVER_SHARE) * tarif_total
 
 
-def enrich_dispatch_events(log: DataFrame, couriers: DataFrame, orders: DataFrame) -> DataFrame:
+def enrich_dispatch_events(log: DataFrame, couriers: DataFrame, orders: DataFrame,
+                           hot: DataFrame | None = None) -> DataFrame:
     """Shipping events with a known courier, with its vehicle and the order's tariff (else 0)."""
     ship = log.where((F.col("route") == "shipping") & F.col("courier_id").isNotNull()) \
         .select("topic", "partition", "offset", "awb", "courier_id")
     known = ship.join(courier_ids(couriers), "courier_id", "inner")
     tariffs = orders.select("awb", F.col("tarif_total").alias("order_tariff"))
-    return known.join(tariffs, "awb", "left").select(
+    return salted_join(known, tariffs, "awb", hot, [F.col("partition"), F.col("offset")], "left").select(
         "topic", "partition", "offset", "awb", "courier_id", "vehicle_type",
         F.coalesce("order_tariff", F.lit(0.0)).alias("tarif_total"))
 
@@ -148,7 +150,7 @@ def driver_measures(enriched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the fold
 
-def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame) -> DataFrame:
+def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Shipping and tracking events that follow their waybill's start."""
     ship = (log.where(F.col("route") == "shipping")
             .select("awb", "route", "seq", "event_at", "courier_id", F.lit(None).cast("string").alias("status"),
@@ -163,20 +165,24 @@ def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame) -> Dat
                      "status", "location", F.lit(None).cast("string").alias("vehicle_type"),
                      F.lit(None).cast("boolean").alias("known_courier")))
     events = with_id.unionByName(without_id).unionByName(track)
-    return (events.join(starts.select("awb", "start"), "awb", "inner")
+    spread = [F.col("seq.partition"), F.col("seq.offset")]
+    return (salted_join(events, starts.select("awb", "start"), "awb", hot, spread)
             .where(F.col("seq") > F.col("start")))
 
 
 def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
-                  inbound: DataFrame) -> DataFrame:
+                  inbound: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """One row per started waybill with the folded state and the order row.
 
+    ``hot`` (column ``awb``) names waybills whose events are spread over
+    several tasks in the join to their starts (see :mod:`lintas.operators.skew`).
+
     Columns: the order's columns, start, started_at, order_hub, order_status,
     warehouse_id, courier_id, vehicle_type, driver_earnings, driver_rating,
     delivered_at, actual_duration_hours, notification_count.
     """
     starts = shipment_starts(log, orders, inbound)
-    later = _later_events(log, couriers, starts)
+    later = _later_events(log, couriers, starts, hot)
     is_track = F.col("route") == "tracking"
     dispatch = F.coalesce(F.col("known_courier"), F.lit(False))
     delivered = is_track & (F.upper(F.col("status")) == "DELIVERED")
@@ -241,10 +247,11 @@ def apply_dispatches(fold: DataFrame) -> DataFrame:
         "awb", "courier_id", "driver_earnings", "driver_rating")
 
 
-def apply_tracking(log: DataFrame, fold: DataFrame) -> DataFrame:
+def apply_tracking(log: DataFrame, fold: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Status and hub of the last tracking event after each start."""
     track = log.where(F.col("route") == "tracking").select("awb", "seq", "status", "location")
-    last = (track.join(fold.select("awb", "start"), "awb", "inner")
+    spread = [F.col("seq.partition"), F.col("seq.offset")]
+    last = (salted_join(track, fold.select("awb", "start"), "awb", hot, spread)
             .where(F.col("seq") > F.col("start"))
             .groupBy("awb").agg(F.max(F.struct("seq", "status", "location")).alias("t")))
     return last.select("awb", F.col("t.status").alias("order_status"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import booking, couriers, events, hubs, notifications, tracking
+from ..operators import booking, couriers, events, hubs, notifications, skew, tracking
 from ..sources.tables import Tables
 
 
@@ -213,4 +213,5 @@ def recent_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return events.dead_letters(events.decode_events(t.topic_records), t.parcel_orders, t.couriers)
+    hot = skew.hot_keys(t.topic_records.select(F.col("key").alias("awb")), "awb")
+    return events.dead_letters(events.decode_events(t.topic_records), t.parcel_orders, t.couriers, hot)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import eta, events, reports, warehouse
+from ..operators import eta, events, reports, skew, warehouse
 from ..session import checkpoint_root
 from ..sources.tables import Tables
 
@@ -29,10 +29,15 @@ class Warehouse:
     def log(self) -> DataFrame:
         return events.event_log(self.t.topic_records)
 
+    @cached_property
+    def hot(self) -> DataFrame:
+        """Waybills holding very many records, counted from the broker key (the waybill)."""
+        return skew.hot_keys(self.t.topic_records.select(F.col("key").alias("awb")), "awb")
+
     @cached_property
     def fold(self) -> DataFrame:
         fold = warehouse.shipment_fold(self.log, self.t.parcel_orders, self.t.couriers,
-                                       self.t.inbound_packages)
+                                       self.t.inbound_packages, self.hot)
         if self.materialize:
             checkpoint_root(self.spark)
             fold = fold.checkpoint(eager=True)
@@ -112,7 +117,7 @@ def load_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_dispatch_events(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Warehouse(spark, base_dir)
-    return warehouse.enrich_dispatch_events(w.log, w.t.couriers, w.t.parcel_orders)
+    return warehouse.enrich_dispatch_events(w.log, w.t.couriers, w.t.parcel_orders, w.hot)
 
 
 def driver_measures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +131,7 @@ def apply_dispatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Warehouse(spark, base_dir)
-    return warehouse.apply_tracking(w.log, w.fold)
+    return warehouse.apply_tracking(w.log, w.fold, w.hot)
 
 
 def delivery_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
