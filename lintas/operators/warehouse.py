@@ -355,18 +355,18 @@ def normalize_locations(cities: DataFrame) -> DataFrame:
         "raw_city", *[loc.getField(level).alias(level) for level in LEVELS])
 
 
-def dim_location(fold: DataFrame) -> DataFrame:
-    """Distinct normalized sender and recipient locations of started shipments."""
-    cities = fold.select(F.explode(F.array("sender_city", "recipient_city")).alias("raw_city"))
+def dim_location(started: DataFrame) -> DataFrame:
+    """Distinct normalized sender and recipient locations of started shipments (starts or fold rows)."""
+    cities = started.select(F.explode(F.array("sender_city", "recipient_city")).alias("raw_city"))
     levels = normalize_locations(cities).select(*LEVELS).distinct()
     return levels.select(stable_key(*[F.col(level) for level in LEVELS]).alias("location_key"), *LEVELS)
 
 
-def dim_warehouse(warehouses: DataFrame, fold: DataFrame, log: DataFrame) -> DataFrame:
-    """Seed hubs, hubs of started orders and every tracking location, with profiles."""
-    spark = warehouses.sparkSession
-    seeds = spark.createDataFrame([(h,) for h in SEED_HUBS], "warehouse_id string")
-    order_side = fold.select(F.col("order_hub").alias("warehouse_id"))
+def dim_warehouse(warehouses: DataFrame, started: DataFrame, log: DataFrame) -> DataFrame:
+    """Seed hubs, hubs of started orders (``order_hub`` of starts or fold rows) and every tracking location."""
+    seeds = warehouses.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(h) for h in SEED_HUBS])).alias("warehouse_id"))
+    order_side = started.select(F.col("order_hub").alias("warehouse_id"))
     tracked = log.where(F.col("route") == "tracking").select(F.col("location").alias("warehouse_id"))
     ids = seeds.unionByName(order_side).unionByName(tracked).distinct()
     return hub_profiles(ids, warehouses).select(

@@ -43,6 +43,11 @@ class Warehouse:
             fold = fold.checkpoint(eager=True)
         return fold
 
+    @cached_property
+    def starts(self) -> DataFrame:
+        """Started shipments only (order events reduced per waybill, with the order row and hub)."""
+        return warehouse.shipment_starts(self.log, self.t.parcel_orders, self.t.inbound_packages)
+
     @cached_property
     def training(self) -> DataFrame:
         return eta.eta_training_set(self.fold)
@@ -152,7 +157,7 @@ def dim_notification_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Warehouse(spark, base_dir)
-    return warehouse.dim_warehouse(w.t.warehouses, w.fold, w.log)
+    return warehouse.dim_warehouse(w.t.warehouses, w.starts, w.log)
 
 
 def dim_service(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def dim_service(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.dim_location(Warehouse(spark, base_dir).fold)
+    return warehouse.dim_location(Warehouse(spark, base_dir).starts)
 
 
 def normalize_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,7 +177,7 @@ def normalize_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extend_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Warehouse(spark, base_dir)
-    observed = w.fold.select(F.to_date("created_at").alias("d")).unionByName(
+    observed = w.starts.select(F.to_date("created_at").alias("d")).unionByName(
         w.notifications.select(F.to_date("notif_at").alias("d")))
     return warehouse.extend_dim_date(warehouse.dim_date(spark), observed)
 
