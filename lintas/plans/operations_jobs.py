@@ -215,3 +215,8 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     hot = skew.hot_keys(t.topic_records.select(F.col("key").alias("awb")), "awb")
     return events.dead_letters(events.decode_events(t.topic_records), t.parcel_orders, t.couriers, hot)
+
+
+def tracking_history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan histories in long form with each scan's place in its waybill's history."""
+    return tracking.tracking_history_rows(Tables(spark, base_dir).tracking_logs)
