@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.locations import LEVELS
 from ..operators import eta, events, warehouse
 from ..sources.sinks import read_latest, write_batch, write_version
 
@@ -82,11 +83,31 @@ class IncrementalWarehouse:
         self._replace("fact_shipment", fact, touched, batch_id)
         notes = warehouse.fact_notification(written).withColumn("month", F.floor(F.col("date_key") / 100))
         write_batch(notes, self.path("fact_notification"), batch_id, partition_by=["month"])
-        dim = warehouse.dim_warehouse(self.warehouses, fold, written)
-        old = self.latest("dim_warehouse")
-        if old is not None:
-            dim = old.unionByName(dim).dropDuplicates(["warehouse_id"])
-        write_version(dim, self.path("dim_warehouse"), batch_id)
+        self._grow("dim_warehouse", warehouse.dim_warehouse(self.warehouses, fold, written), ["warehouse_id"],
+                   batch_id)
+        self._grow("dim_location", warehouse.dim_location(fold), list(LEVELS), batch_id)
+        self._grow("dim_notification_type", warehouse.dim_notification_type(warehouse.fact_notification(written)),
+                   ["channel", "event_type"], batch_id)
+        self._update_services(written, batch_id)
+
+    def _grow(self, name: str, fresh: DataFrame, keys: list[str], batch_id: int) -> None:
+        """Insert-only dimension: rows of new natural keys are added, existing rows stay."""
+        old = self.latest(name)
+        merged = fresh if old is None else old.unionByName(fresh.join(old.select(*keys), keys, "left_anti"))
+        write_version(merged.dropDuplicates(keys), self.path(name), batch_id)
+
+    def _update_services(self, written: DataFrame, batch_id: int) -> None:
+        """Keep each service's first and last matched order event, and the dimension they give."""
+        events_now = warehouse.matched_order_event_rows(written, self.orders).select(
+            "service_type", "seq", "has_insurance", "has_packing")
+        old = self.latest("service_state")
+        rows = events_now if old is None else old.unionByName(events_now)
+        ends = rows.groupBy("service_type").agg(F.min(F.struct("seq", "has_insurance", "has_packing")).alias("a"),
+                                                F.max(F.struct("seq", "has_insurance", "has_packing")).alias("b"))
+        state = ends.select("service_type", F.explode(F.array("a", "b")).alias("e")).select(
+            "service_type", "e.seq", "e.has_insurance", "e.has_packing").dropDuplicates()
+        write_version(state, self.path("service_state"), batch_id)
+        write_version(warehouse.dim_service(self.latest("service_state")), self.path("dim_service"), batch_id)
 
     def dashboard(self) -> DataFrame | None:
         """Dashboard record of the latest committed fact version (what a 5-second poll would serve)."""

@@ -61,6 +61,13 @@ def test_streams_survive_restart(spark, sf001, tmp_path):
                                                  "notification_count")
     batch_fact = fold.select("awb", "order_status", "warehouse_id", "courier_id", "notification_count")
     assert fact.count() == batch_fact.count() and fact.exceptAll(batch_fact).count() == 0
+    log_all = events.event_log(full)
+    assert state.latest("dim_service").exceptAll(
+        warehouse.dim_service(warehouse.matched_order_event_rows(log_all, t.parcel_orders))).count() == 0
+    assert state.latest("dim_location").count() == warehouse.dim_location(fold).count()
+    assert state.latest("dim_warehouse").count() == warehouse.dim_warehouse(t.warehouses, fold, log_all).count()
+    assert state.latest("dim_notification_type").count() == \
+        warehouse.dim_notification_type(warehouse.fact_notification(log_all)).count()
     board = state.dashboard().first()
     assert board.total_delivery == batch_fact.count()
     assert board.notification_count == warehouse.fact_notification(events.event_log(full)).count()
