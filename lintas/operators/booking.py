@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rating as R
 from ..functions.geo import haversine_km
-from .ordering import top_n, with_global_position
+from .ordering import with_global_position
 
 BOOKED_STATUS = "Shipment Created"
 QUOTE_AWB, QUOTE_STATUS = "CALC-ONLY", "Calculated"
@@ -53,7 +53,7 @@ def flatten_order_requests(requests: DataFrame) -> DataFrame:
     return requests.select(*cols)
 
 
-def _distance(flat: DataFrame) -> Column:
+def _distance() -> Column:
     return haversine_km(F.col("sender_lat"), F.col("sender_lng"), F.col("recipient_lat"), F.col("recipient_lng"))
 
 
@@ -67,7 +67,7 @@ def priced(flat: DataFrame, rate_card: DataFrame | None = None) -> DataFrame:
     The optional rate card (service_type, rate_per_kg) is reduced to one
     positive rate per service and broadcast; it has one row per service type.
     """
-    out = flat.withColumn("distance_km", _distance(flat)) \
+    out = flat.withColumn("distance_km", _distance()) \
         .withColumn("volumetric_weight", _volumetric()) \
         .withColumn("chargeable_weight", R.chargeable_weight(F.col("package_weight"), F.col("volumetric_weight"))) \
         .withColumn("congestion_factor", R.congestion_factor(F.col("recipient_address"), F.col("recipient_city")))
@@ -85,7 +85,7 @@ def priced(flat: DataFrame, rate_card: DataFrame | None = None) -> DataFrame:
 
 
 def order_distances(flat: DataFrame) -> DataFrame:
-    return flat.select("request_id", _distance(flat).alias("distance_km"))
+    return flat.select("request_id", _distance().alias("distance_km"))
 
 
 def order_weights(flat: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def rate_orders(flat: DataFrame, rate_card: DataFrame | None = None) -> DataFram
 
 
 def eta_bands(flat: DataFrame) -> DataFrame:
-    return flat.select("request_id", R.eta_band(F.col("service_type"), _distance(flat)).alias("eta"))
+    return flat.select("request_id", R.eta_band(F.col("service_type"), _distance()).alias("eta"))
 
 
 def assign_awbs(requests: DataFrame) -> DataFrame:
@@ -199,7 +199,3 @@ def list_orders(orders: DataFrame) -> DataFrame:
 def lookup_orders(orders: DataFrame, waybills: DataFrame) -> DataFrame:
     """Order summaries of the requested waybills (column ``awb``); unknown ones give no row."""
     return orders.join(waybills.select("awb").distinct(), "awb", "left_semi").select(*ORDER_SUMMARY)
-
-
-def newest(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    return top_n(df, order, n)
