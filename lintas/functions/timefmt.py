@@ -12,33 +12,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OFFSET = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?([+-])(\d{2}):?(\d{2})$"
-
-
 def wall_clock(text: Column) -> Column:
     """Local date-time written in ``text`` with any zone designator dropped; null if unparseable."""
     return text.try_cast("timestamp_ntz")
 
 
-def offset_minutes(text: Column) -> Column:
-    """Signed UTC offset in minutes written at the end of ``text`` (0 for ``Z`` or none)."""
-    sign = F.regexp_extract(text, _OFFSET, 1)
-    hours = F.regexp_extract(text, _OFFSET, 2)
-    minutes = F.regexp_extract(text, _OFFSET, 3)
-    magnitude = F.when(sign == "", F.lit(0)).otherwise(
-        hours.try_cast("int") * 60 + minutes.try_cast("int"))
+def _signed(sign: Column, hours: Column, minutes: Column) -> Column:
+    magnitude = hours.try_cast("int") * 60 + minutes.try_cast("int")
     return F.when(sign == "-", -magnitude).otherwise(magnitude)
 
 
+def offset_minutes(text: Column) -> Column:
+    """Signed UTC offset in minutes written at the end of ``text`` (``+07:00`` or ``+0700``; 0 otherwise).
+
+    Read from the last characters only, so it costs a few substring operations.
+    """
+    digits = [str(d) for d in range(10)]
+    colon = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":") & \
+        F.substring(text, -7, 1).isin(*digits)
+    compact = F.substring(text, -5, 1).isin("+", "-") & F.substring(text, -6, 1).isin(*digits)
+    return (F.when(colon, _signed(F.substring(text, -6, 1), F.substring(text, -5, 2), F.substring(text, -2, 2)))
+            .when(compact, _signed(F.substring(text, -5, 1), F.substring(text, -4, 2), F.substring(text, -2, 2)))
+            .otherwise(F.lit(0)))
+
+
+def shift_to_utc(wall: Column, offset: Column) -> Column:
+    return F.timestamp_add("MINUTE", -offset, wall)
+
+
 def instant(text: Column) -> Column:
     """Absolute UTC time of ``text`` as a zone-less timestamp; null if unparseable."""
-    return F.timestamp_add("MINUTE", -offset_minutes(text), wall_clock(text))
+    return shift_to_utc(wall_clock(text), offset_minutes(text))
 
 
 def event_times(text: Column, fallback: Column) -> tuple[Column, Column]:
     """(wall clock, instant) of ``text``; both fall back to ``fallback`` when unparseable."""
-    wall = wall_clock(text)
-    return F.coalesce(wall, fallback), F.coalesce(instant(text), fallback)
+    return F.coalesce(wall_clock(text), fallback), F.coalesce(instant(text), fallback)
 
 
 def date_key(ts: Column) -> Column:

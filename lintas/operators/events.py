@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import blank_to_null, first_present
-from ..functions.timefmt import event_times
+from ..functions.timefmt import event_times, offset_minutes, shift_to_utc, wall_clock
 from .skew import salted_join
 
 # Topic names of the three event streams, and the route each one feeds.
@@ -40,26 +40,35 @@ VALUE_SCHEMA = T.StructType([
     T.StructField("timestamp", _S), T.StructField("metadata", T.MapType(_S, _S)),
     T.StructField("_corrupt", _S),
 ])
+# The event log reads only two metadata keys, so it parses metadata into a two-field
+# struct instead of building a map for every record.
+LEAN_VALUE_SCHEMA = T.StructType(
+    [f if f.name != "metadata" else T.StructField("metadata", T.StructType(
+        [T.StructField("courier_id", _S), T.StructField("location", _S)])) for f in VALUE_SCHEMA.fields])
 EVENT_FIELDS = ["event_id", "event_type", "user_id", "awb", "occurred_at", "resi_id",
                 "location_code", "activity_code", "ts_text", "metadata"]
 
 
-def decode_events(records: DataFrame) -> DataFrame:
+def decode_events(records: DataFrame, lean: bool = False) -> DataFrame:
     """One row per record (copies included) with typed fields and a ``malformed`` flag.
 
     Fields are read by exact, case-sensitive name; metadata is a string map whose
-    non-string values keep their JSON text.  A value that is not a JSON object
+    non-string values keep their JSON text (with ``lean``, a struct of the two
+    keys the event log reads).  A value that is not a JSON object
     (empty, ``null``, truncated, an array) is malformed and has null fields.
     """
-    parsed = F.from_json("value", VALUE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    schema = LEAN_VALUE_SCHEMA if lean else VALUE_SCHEMA
+    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    # The parse runs inside a generator (inline of a one-element array): filters on the
+    # decoded fields cannot be pushed below it, so each value is parsed exactly once.
     decoded = records.select(
-        "topic", "partition", "offset", "key", F.col("timestamp").alias("record_ts"),
-        "value", parsed.alias("j"))
+        "topic", "partition", "offset", "key", F.col("timestamp").alias("record_ts"), "value",
+        F.inline(F.array(F.struct(parsed.alias("j")))))
     # A corrupt-record hit is malformed unless the value is still an object (only a
     # field had the wrong type); the second parse runs for corrupt rows only.
     malformed = F.col("j").isNull() | (
         F.col("j._corrupt").isNotNull() & F.json_object_keys("value").isNull())
-    field = {name: F.col(f"j.{name}") for name in VALUE_SCHEMA.fieldNames()}
+    field = {name: F.col(f"j.{name}") for name in schema.fieldNames()}
     field["ts_text"] = field.pop("timestamp")
     return decoded.select(
         "topic", "partition", "offset", "key", "record_ts", malformed.alias("malformed"),
@@ -86,9 +95,14 @@ def route_events(decoded: DataFrame) -> DataFrame:
 
 
 def _meta(key: str) -> Column:
+    """A metadata value from the map (decoded records) or the lean struct (event log)."""
     return F.try_element_at(F.col("metadata"), F.lit(key))
 
 
+def _lean_meta(key: str) -> Column:
+    return F.col("metadata").getField(key)
+
+
 def _strip_prefix_everywhere(value: Column, prefix: str) -> Column:
     return F.when(value.startswith(prefix), F.replace(value, F.lit(prefix), F.lit(""))).otherwise(value)
 
@@ -100,8 +114,9 @@ def tracking_status(event_type: Column | None = None) -> Column:
                   F.upper(F.replace(status, F.lit("package."), F.lit("")))).otherwise(status)
 
 
-def tracking_location() -> Column:
-    location = first_present(F.col("location_code"), _meta("location"), F.lit(DEFAULT_LOCATION))
+def tracking_location(meta=None) -> Column:
+    meta = meta or _meta
+    location = first_present(F.col("location_code"), meta("location"), F.lit(DEFAULT_LOCATION))
     return _strip_prefix_everywhere(location, "Warehouse ")
 
 
@@ -109,29 +124,33 @@ def event_log(records: DataFrame) -> DataFrame:
     """Routed events of all three topics with their normalized fields and order key.
 
     Columns: topic, partition, offset, key, record_ts, route, awb, event_id,
-    event_type, user_id, metadata, courier_id (shipping), status and location
+    event_type, user_id, occurred_at, courier_id (shipping), status and location
     (tracking), event_at (wall clock as written), event_instant (UTC) and seq.
+    The time text is parsed once per record, in its own projection.
     """
-    routed = route_events(decode_events(records))
+    routed = route_events(decode_events(records, lean=True))
     route = F.col("route")
     time_text = F.when(route == "tracking", first_present(F.col("ts_text"), F.col("occurred_at"))) \
         .otherwise(blank_to_null(F.col("occurred_at")))
-    event_at, event_instant = event_times(time_text, F.col("record_ts"))
-    rank = F.when(route == "order", 0).when(route == "shipping", 1).otherwise(2)
     is_ship, is_track = route == "shipping", route == "tracking"
-    return routed.select(
+    fields = routed.select(
         "topic", "partition", "offset", "key", "record_ts", "route",
         F.col("waybill").alias("awb"), "event_id",
         F.when(is_ship, F.coalesce(blank_to_null(F.col("event_type")), F.lit(DEFAULT_SHIPPING_TYPE)))
         .otherwise(F.col("event_type")).alias("event_type"),
-        "user_id", "occurred_at", "metadata",
-        F.when(is_ship, blank_to_null(_meta("courier_id"))).alias("courier_id"),
+        "user_id", "occurred_at",
+        F.when(is_ship, blank_to_null(_lean_meta("courier_id"))).alias("courier_id"),
         F.when(is_track, tracking_status()).alias("status"),
-        F.when(is_track, tracking_location()).alias("location"),
-        event_at.alias("event_at"), event_instant.alias("event_instant"),
-        F.struct(event_instant.alias("instant"), rank.alias("rank"), F.col("partition"),
-                 F.col("offset")).alias("seq"),
-    )
+        F.when(is_track, tracking_location(_lean_meta)).alias("location"),
+        wall_clock(time_text).alias("_wall"), offset_minutes(time_text).alias("_offset"))
+    event_at = F.coalesce(F.col("_wall"), F.col("record_ts"))
+    event_instant = F.coalesce(shift_to_utc(F.col("_wall"), F.col("_offset")), F.col("record_ts"))
+    rank = F.when(route == "order", 0).when(route == "shipping", 1).otherwise(2)
+    timed = fields.select("*", event_at.alias("event_at"), event_instant.alias("event_instant"))
+    return timed.select(
+        *[c for c in timed.columns if not c.startswith("_")],
+        F.struct(F.col("event_instant").alias("instant"), rank.alias("rank"), F.col("partition"),
+                 F.col("offset")).alias("seq"))
 
 
 def normalize_shipping_events(log: DataFrame) -> DataFrame:

@@ -32,6 +32,19 @@ def hot_keys(values: DataFrame, key: str, min_rows: int | None = None) -> DataFr
     return counts.where(F.col("_rows") >= min_rows).select(key, F.lit(True).alias("_hot"))
 
 
+def hot_keys_if_any(values: DataFrame, key: str, min_rows: int | None = None) -> DataFrame | None:
+    """The hot-key set, computed once and cached (it is small), or None when there is none.
+
+    Counting needs one pass over a single column; when nothing is hot the
+    joins stay plain equi-joins.
+    """
+    hot = hot_keys(values, key, min_rows).cache()
+    if hot.isEmpty():
+        hot.unpersist()
+        return None
+    return hot
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None, spread: list[Column],
                 how: str = "inner", salts: int | None = None) -> DataFrame:
     """``big`` joined with ``small`` (at most one row per key) on ``key``, hot keys spread over buckets.

@@ -151,22 +151,17 @@ def driver_measures(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the fold
 
 def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Shipping and tracking events that follow their waybill's start."""
-    ship = (log.where(F.col("route") == "shipping")
-            .select("awb", "route", "seq", "event_at", "courier_id", F.lit(None).cast("string").alias("status"),
-                    F.lit(None).cast("string").alias("location")))
-    # Only rows with a courier id take part in the courier lookup (no null-key skew).
-    with_id = ship.where(F.col("courier_id").isNotNull()).join(courier_ids(couriers), "courier_id", "left")
-    without_id = ship.where(F.col("courier_id").isNull()) \
-        .withColumn("vehicle_type", F.lit(None).cast("string")) \
-        .withColumn("known_courier", F.lit(None).cast("boolean"))
-    track = (log.where(F.col("route") == "tracking")
-             .select("awb", "route", "seq", "event_at", F.lit(None).cast("string").alias("courier_id"),
-                     "status", "location", F.lit(None).cast("string").alias("vehicle_type"),
-                     F.lit(None).cast("boolean").alias("known_courier")))
-    events = with_id.unionByName(without_id).unionByName(track)
+    """Shipping and tracking events that follow their waybill's start, dispatches marked by courier."""
+    events = (log.where(F.col("route").isin("shipping", "tracking"))
+              .select("awb", "route", "seq", "event_at", "courier_id", "status", "location"))
+    # Rows without a courier id get a per-record key that matches no courier, so a shuffle
+    # join never gathers them in one partition.
+    lookup_key = F.coalesce(F.col("courier_id"), F.concat(F.lit("\u0000"), F.col("seq.partition").cast("string"),
+                                                         F.lit(":"), F.col("seq.offset").cast("string")))
+    known = courier_ids(couriers).withColumnRenamed("courier_id", "_courier_key")
+    marked = events.withColumn("_courier_key", lookup_key).join(known, "_courier_key", "left").drop("_courier_key")
     spread = [F.col("seq.partition"), F.col("seq.offset")]
-    return (salted_join(events, starts.select("awb", "start"), "awb", hot, spread)
+    return (salted_join(marked, starts.select("awb", "start"), "awb", hot, spread)
             .where(F.col("seq") > F.col("start")))
 
 

@@ -213,7 +213,7 @@ def recent_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    hot = skew.hot_keys(t.topic_records.select(F.col("key").alias("awb")), "awb")
+    hot = skew.hot_keys_if_any(t.topic_records.select(F.col("key").alias("awb")), "awb")
     return events.dead_letters(events.decode_events(t.topic_records), t.parcel_orders, t.couriers, hot)
 
 

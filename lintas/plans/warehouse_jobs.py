@@ -33,9 +33,9 @@ class Warehouse:
         return events.event_log(self.t.topic_records)
 
     @cached_property
-    def hot(self) -> DataFrame:
-        """Waybills holding very many records, counted from the broker key (the waybill)."""
-        return skew.hot_keys(self.t.topic_records.select(F.col("key").alias("awb")), "awb")
+    def hot(self) -> DataFrame | None:
+        """Waybills holding very many records, counted from the broker key (the waybill); None if none."""
+        return skew.hot_keys_if_any(self.t.topic_records.select(F.col("key").alias("awb")), "awb")
 
     @cached_property
     def fold(self) -> DataFrame:

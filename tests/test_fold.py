@@ -27,7 +27,7 @@ def test_fold_matches_sequential_replay(spark, which, hot_rows, request):
     fold_df = w.fold.select("awb", "order_status", "warehouse_id", "courier_id", "delivered_at", "notification_count")
     fold = fold_df.collect()
     if hot_rows:
-        assert w.hot.count() > 0
+        assert w.hot is not None and w.hot.count() > 0
         spark.conf.unset("lintas.skew.hotKeyRows")
         spark.conf.unset("lintas.skew.salts")
     got = {r.awb: r for r in fold}
