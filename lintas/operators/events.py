@@ -13,7 +13,7 @@ Nothing here shuffles; the log is a projection of the records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,3 +250,26 @@ def replay_dead_letters(letters: DataFrame, decoded: DataFrame, orders: DataFram
     return joined.select(*keys, F.coalesce("new_reason", "reason").alias("reason"),
                          F.when(F.col("new_reason").isNull(), F.col("attempts")).otherwise(attempts)
                          .alias("attempts"), state.alias("state"))
+
+
+BUSIEST_WAYBILLS = 20
+
+
+def busiest_waybills(records: DataFrame, n: int = BUSIEST_WAYBILLS) -> DataFrame:
+    """The ``n`` waybills with the most broker records, per topic, with their share of all records.
+
+    Counted from the record key (the waybill) with map-side partial counts; the
+    grand total comes from the same rollup and is attached over the top rows only.
+    """
+    route = topic_route(F.col("topic"))
+    counts = (records.where(F.col("key").isNotNull() & (F.col("key") != ""))
+              .select(F.col("key").alias("awb"), route.alias("route"))
+              .rollup("awb")
+              .agg(F.grouping_id("awb").alias("g"), F.count(F.lit(1)).alias("records"),
+                   *[F.count_if(F.col("route") == r).alias(f"{r}_records") for r in ROUTE_RANK]))
+    top = counts.where(F.col("g") == 0).orderBy(F.col("records").desc(), F.col("awb")).limit(n)
+    total = counts.where(F.col("g") == 1).select(F.col("records").alias("total"))
+    combined = top.unionByName(total, allowMissingColumns=True)
+    share = F.max("total").over(Window.partitionBy())
+    return (combined.withColumn("share", F.col("records") / share).where(F.col("g") == 0)
+            .select("awb", "records", *[f"{r}_records" for r in ROUTE_RANK], "share"))

@@ -295,3 +295,8 @@ def shipment_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered shipments against the time promised by their delivery-time label."""
     w = Warehouse(spark, base_dir)
     return reports.shipment_sla_breaches(warehouse.delivery_outcomes(w.fold), promised_times(w.t.parcel_orders))
+
+
+def busiest_waybills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The waybills with the most broker records and their share (where skew would come from)."""
+    return events.busiest_waybills(Tables(spark, base_dir).topic_records)
