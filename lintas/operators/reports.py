@@ -275,3 +275,23 @@ def shipment_sla_breaches(deliveries: DataFrame, promises: DataFrame) -> DataFra
     late = F.timestamp_diff("MICROSECOND", F.col("promised_at"), F.col("delivered_at")) / F.lit(3.6e9)
     return joined.select("awb", "promised_at", "delivered_at", late.alias("hours_late"),
                          (late > 0).alias("late"))
+
+
+def courier_workload(log: DataFrame, couriers: DataFrame, fold: DataFrame) -> DataFrame:
+    """Per courier and day: dispatch events naming the courier, and deliveries of the shipments it holds.
+
+    Dispatches are shipping events with a known courier on their day (wall clock);
+    deliveries are started shipments whose current courier is that courier, on
+    the day of their delivery.  Both sides are reduced per (courier, day) first.
+    """
+    known = couriers.select(F.col("id").alias("courier_id")).distinct()
+    dispatches = (log.where((F.col("route") == "shipping") & F.col("courier_id").isNotNull())
+                  .join(known, "courier_id", "left_semi")
+                  .groupBy("courier_id", F.to_date("event_at").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("dispatches")))
+    deliveries = (fold.where((F.col("courier_id") != NO_COURIER) & F.col("delivered_at").isNotNull())
+                  .groupBy("courier_id", F.to_date("delivered_at").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("deliveries")))
+    return (dispatches.join(deliveries, ["courier_id", "day"], "full_outer")
+            .select("courier_id", "day", F.coalesce("dispatches", F.lit(0)).alias("dispatches"),
+                    F.coalesce("deliveries", F.lit(0)).alias("deliveries")))

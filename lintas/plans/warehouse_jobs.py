@@ -300,3 +300,9 @@ def shipment_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
 def busiest_waybills(spark: SparkSession, base_dir: str) -> DataFrame:
     """The waybills with the most broker records and their share (where skew would come from)."""
     return events.busiest_waybills(Tables(spark, base_dir).topic_records)
+
+
+def courier_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dispatches and deliveries per courier and day."""
+    w = Warehouse(spark, base_dir)
+    return reports.courier_workload(w.log, w.t.couriers, w.fold)
