@@ -17,8 +17,17 @@ from ..operators import eta, events, warehouse
 from ..sources.sinks import read_latest, write_batch, write_version
 
 
+# Waybill hash buckets of the event log: more buckets prune more per batch but write more files.
+LOG_BUCKETS = "lintas.stream.logBuckets"
+DEFAULT_LOG_BUCKETS = 32
+
+
 class IncrementalWarehouse:
-    """Warehouse tables under ``root``, updated one micro-batch at a time."""
+    """Warehouse tables under ``root``, updated one micro-batch at a time.
+
+    The event log is partitioned by a hash bucket of the waybill, so a batch
+    reads only the buckets of the waybills it touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str, orders: DataFrame, couriers: DataFrame,
                  inbound: DataFrame, warehouses: DataFrame, keep_facts: bool = True):
@@ -36,11 +45,16 @@ class IncrementalWarehouse:
         return self.spark.read.parquet(self.path("event_log")).drop("batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log_rows = events.event_log(batch)
-        write_batch(log_rows, self.path("event_log"), batch_id)
+        buckets_n = int(self.spark.conf.get(LOG_BUCKETS, str(DEFAULT_LOG_BUCKETS)))
+        log_rows = events.event_log(batch).withColumn(
+            "awb_bucket", F.pmod(F.xxhash64("awb"), F.lit(buckets_n)))
+        write_batch(log_rows, self.path("event_log"), batch_id, partition_by=["awb_bucket"])
         written = self.spark.read.parquet(f"{self.path('event_log')}/batch_id={batch_id}")
         touched = written.select("awb").distinct()
-        history = self.log().join(touched, "awb", "left_semi")
+        buckets = [r[0] for r in written.select("awb_bucket").distinct().collect()]
+        history = (self.log().where(F.col("awb_bucket").isin(buckets))
+                   .join(touched, "awb", "left_semi").drop("awb_bucket"))
+        written = written.drop("awb_bucket")
         fold = warehouse.shipment_fold(history, self.orders, self.couriers, self.inbound).persist()
         self._update_training(fold, touched, batch_id, written)
         if self.keep_facts:
