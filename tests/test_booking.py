@@ -103,3 +103,14 @@ def test_promised_times(spark):
     assert got["A4"] is None and got["A5"] is None
     assert got["A6"] == dt.datetime(2025, 3, 5, 10, 0, 0)
     assert got["A7"] == created + dt.timedelta(days=1)
+
+
+def test_rate_card(spark):
+    rows = [order_request(1, service="REGULAR"), order_request(2, service="CARGO"), order_request(3, service="X")]
+    flat = booking.flatten_order_requests(frame(spark, "order_requests", rows))
+    card = spark.createDataFrame([("REGULAR", 6000.0), ("CARGO", 0.0), ("CARGO", -5.0)],
+                                 "service_type string, rate_per_kg double")
+    default = {r.request_id: r.tarif_total for r in booking.rate_orders(flat).collect()}
+    carded = {r.request_id: r.tarif_total for r in booking.rate_orders(flat, card).collect()}
+    assert carded[1] == pytest.approx(default[1] + 1000.0 * 2.0)
+    assert carded[2] == pytest.approx(default[2]) and carded[3] == pytest.approx(default[3])
