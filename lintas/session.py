@@ -25,10 +25,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lintas",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "lintas",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
