@@ -27,11 +27,6 @@ def stable_key(*cols: Column) -> Column:
     return F.xxhash64(*cols)
 
 
-def contains_any_word(text: Column, word: str) -> Column:
-    """True when ``word`` is one of the white-space separated words of ``text``."""
-    return F.array_contains(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "), word)
-
-
 def chain_when(pairs, otherwise):
     """``when(c1, v1).when(c2, v2)...otherwise(o)`` from a list of (condition, value)."""
     first_cond, first_val = pairs[0]

@@ -118,3 +118,20 @@ def test_courier_log(spark):
     mid = C.courier_snapshot(couriers, first)
     two_step = {r.id: (r.name, r.status) for r in C.courier_snapshot(mid, second).collect()}
     assert two_step == snap
+
+
+def test_status_lookups(spark):
+    packages = frame(spark, "inbound_packages", [_package("P1"), _package("P2")])
+    reqs = frame(spark, "hub_requests", [_hub(1, "manifest_create", manifest_id="M1", warehouse_id="WH-BDG"),
+                                         _hub(2, "manifest_depart", manifest_id="M1"),
+                                         _hub(3, "inbound", resi="P1"), _hub(4, "inbound", resi="")])
+    found = {r.resi for r in H.lookup_package_status(packages, reqs.select("resi")).collect()}
+    assert found == {"P1"}
+    statuses = H.manifest_statuses(reqs)
+    wanted = spark.createDataFrame([("M1",), ("M9",)], "manifest_id string")
+    assert [tuple(r) for r in H.lookup_manifest_status(statuses, wanted).collect()] == [("M1", "DEPARTED")]
+    couriers = frame(spark, "couriers", [_courier("C1", "Z1")])
+    assigned = C.auto_dispatch(frame(spark, "dispatch_requests", [_dispatch(1, "O1", "Z1")]), couriers)
+    states = C.dispatch_states(assigned, frame(spark, "dispatch_requests", [_dispatch(1, "O1", "Z1")]))
+    orders = spark.createDataFrame([("O1",), ("O2",)], "order_id string")
+    assert [r.courier_id for r in H.lookup_dispatch_status(states, orders).collect()] == ["C1"]

@@ -46,3 +46,14 @@ def test_read_document_export(spark, tmp_path):
                     '{"courier_id": "C2", "latitude": null, "extra": 1}\n')
     rows = {r.courier_id: r for r in read_documents(spark, str(path), "courier_locations").collect()}
     assert rows["C1"].timestamp == dt.datetime(2025, 3, 1, 8, 0) and rows["C2"].latitude is None
+
+
+def test_batch_event_reader_and_dashboard_document(spark, sf001):
+    from lintas.operators.reports import snapshot_json
+    from lintas.plans import warehouse_jobs
+    from lintas.sources.streams import read_events
+    records = read_events(spark, sf001)
+    assert records.count() == spark.read.parquet(f"{sf001}/topic_records.parquet").count()
+    doc = json.loads(snapshot_json(warehouse_jobs.dashboard_snapshot(spark, sf001)).first().json)
+    assert len(doc["months"]) == len(doc["month_counts"]) and doc["total_delivery"] == sum(doc["month_counts"])
+    assert len(doc["channels"]) == len(doc["channel_success"]) == len(doc["channel_failure"])
