@@ -150,8 +150,8 @@ def driver_measures(enriched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the fold
 
-def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Shipping and tracking events that follow their waybill's start, dispatches marked by courier."""
+def marked_events(log: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Shipping and tracking events, each dispatch marked with whether its courier is known."""
     events = (log.where(F.col("route").isin("shipping", "tracking"))
               .select("awb", "route", "seq", "event_at", "courier_id", "status", "location"))
     # Rows without a courier id get a per-record key that matches no courier, so a shuffle
@@ -159,12 +159,28 @@ def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: D
     lookup_key = F.coalesce(F.col("courier_id"), F.concat(F.lit("\u0000"), F.col("seq.partition").cast("string"),
                                                          F.lit(":"), F.col("seq.offset").cast("string")))
     known = courier_ids(couriers).withColumnRenamed("courier_id", "_courier_key")
-    marked = events.withColumn("_courier_key", lookup_key).join(known, "_courier_key", "left").drop("_courier_key")
+    return events.withColumn("_courier_key", lookup_key).join(known, "_courier_key", "left").drop("_courier_key")
+
+
+def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Shipping and tracking events that follow their waybill's start, dispatches marked by courier."""
     spread = [F.col("seq.partition"), F.col("seq.offset")]
-    return (salted_join(marked, starts.select("awb", "start"), "awb", hot, spread)
+    return (salted_join(marked_events(log, couriers), starts.select("awb", "start"), "awb", hot, spread)
             .where(F.col("seq") > F.col("start")))
 
 
+def reduce_later_events(later: DataFrame) -> DataFrame:
+    """Per waybill: event count and the last dispatch, tracking event and delivery (all mergeable)."""
+    is_track = F.col("route") == "tracking"
+    dispatch = F.coalesce(F.col("known_courier"), F.lit(False))
+    delivered = is_track & (F.upper(F.col("status")) == "DELIVERED")
+    return later.groupBy("awb").agg(
+        F.count(F.lit(1)).alias("notification_count"),
+        F.max(F.when(dispatch, F.struct("seq", "courier_id", "vehicle_type"))).alias("last_dispatch"),
+        F.max(F.when(is_track, F.struct("seq", "status", "location"))).alias("last_track"),
+        F.max(F.when(delivered, F.struct("seq", "event_at"))).alias("last_delivery"))
+
+
 def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
                   inbound: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """One row per started waybill with the folded state and the order row.
@@ -177,17 +193,12 @@ def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
     delivered_at, actual_duration_hours, notification_count.
     """
     starts = shipment_starts(log, orders, inbound)
-    later = _later_events(log, couriers, starts, hot)
-    is_track = F.col("route") == "tracking"
-    dispatch = F.coalesce(F.col("known_courier"), F.lit(False))
-    delivered = is_track & (F.upper(F.col("status")) == "DELIVERED")
-    state = later.groupBy("awb").agg(
-        F.count(F.lit(1)).alias("notification_count"),
-        F.max(F.when(dispatch, F.struct("seq", "courier_id", "vehicle_type"))).alias("last_dispatch"),
-        F.max(F.when(is_track, F.struct("seq", "status", "location"))).alias("last_track"),
-        F.max(F.when(delivered, F.struct("seq", "event_at"))).alias("last_delivery"))
-    folded = starts.join(state, "awb", "left")
+    state = reduce_later_events(_later_events(log, couriers, starts, hot))
+    return fold_columns(starts.join(state, "awb", "left"), orders.columns)
+
 
+def fold_columns(folded: DataFrame, order_columns: list[str]) -> DataFrame:
+    """Fact-ready columns from starts (with the order row and hub) joined to the reduced later events."""
     last_order = F.col("last_order")
     track_seq, dispatch_seq = F.col("last_track.seq"), F.col("last_dispatch.seq")
     track_wins_status = track_seq.isNotNull() & (track_seq > last_order) & (
@@ -202,7 +213,7 @@ def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
     has_dispatch = dispatch_seq.isNotNull()
     delivered_at = F.col("last_delivery.event_at")
     return folded.select(
-        *orders.columns, "start", "started_at", "order_hub", "order_events",
+        *order_columns, "start", "started_at", "order_hub", "order_events",
         order_status.alias("order_status"), hub.alias("warehouse_id"),
         F.when(has_dispatch, F.col("last_dispatch.courier_id")).otherwise(F.lit(NO_COURIER)).alias("courier_id"),
         F.col("last_dispatch.vehicle_type").alias("vehicle_type"),

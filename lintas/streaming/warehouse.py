@@ -18,6 +18,16 @@ from ..sources.sinks import read_latest, write_batch, write_version
 
 
 # Waybill hash buckets of the event log: more buckets prune more per batch but write more files.
+FOLD_STATE_SCHEMA = (
+    "awb string, start struct<instant:timestamp_ntz,rank:int,partition:int,offset:bigint>, "
+    "last_order struct<instant:timestamp_ntz,rank:int,partition:int,offset:bigint>, started_at timestamp_ntz, "
+    "order_events bigint, notification_count bigint, "
+    "last_dispatch struct<seq:struct<instant:timestamp_ntz,rank:int,partition:int,offset:bigint>,"
+    "courier_id:string,vehicle_type:string>, "
+    "last_track struct<seq:struct<instant:timestamp_ntz,rank:int,partition:int,offset:bigint>,"
+    "status:string,location:string>, "
+    "last_delivery struct<seq:struct<instant:timestamp_ntz,rank:int,partition:int,offset:bigint>,"
+    "event_at:timestamp_ntz>")
 LOG_BUCKETS = "lintas.stream.logBuckets"
 DEFAULT_LOG_BUCKETS = 32
 
@@ -25,8 +35,10 @@ DEFAULT_LOG_BUCKETS = 32
 class IncrementalWarehouse:
     """Warehouse tables under ``root``, updated one micro-batch at a time.
 
-    The event log is partitioned by a hash bucket of the waybill, so a batch
-    reads only the buckets of the waybills it touched.
+    The event log (kept for audit and replay) is partitioned by a hash bucket
+    of the waybill.  The shipment fold itself is maintained as mergeable
+    per-waybill state, so a batch costs its own events, the waybills it touches
+    and the small pending table, not the history.
     """
 
     def __init__(self, spark: SparkSession, root: str, orders: DataFrame, couriers: DataFrame,
@@ -49,18 +61,65 @@ class IncrementalWarehouse:
         log_rows = events.event_log(batch).withColumn(
             "awb_bucket", F.pmod(F.xxhash64("awb"), F.lit(buckets_n)))
         write_batch(log_rows, self.path("event_log"), batch_id, partition_by=["awb_bucket"])
-        written = self.spark.read.parquet(f"{self.path('event_log')}/batch_id={batch_id}")
-        touched = written.select("awb").distinct()
-        buckets = [r[0] for r in written.select("awb_bucket").distinct().collect()]
-        history = (self.log().where(F.col("awb_bucket").isin(buckets))
-                   .join(touched, "awb", "left_semi").drop("awb_bucket"))
-        written = written.drop("awb_bucket")
-        fold = warehouse.shipment_fold(history, self.orders, self.couriers, self.inbound).persist()
+        written = self.spark.read.parquet(f"{self.path('event_log')}/batch_id={batch_id}").drop("awb_bucket")
+        fold, touched = self._merge_state(written, batch_id)
+        fold = fold.persist()
         self._update_training(fold, touched, batch_id, written)
         if self.keep_facts:
             self._update_facts(fold, touched, batch_id, written)
         fold.unpersist()
 
+    def _merge_state(self, written: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Merge one batch into the per-waybill fold state; return fold rows of changed waybills.
+
+        The state keeps each started waybill's start, last order event and the
+        reduced later events (counts and last-of structs), all of which merge.
+        Shipping and tracking events that precede their waybill's start (or
+        whose waybill has not started) wait in a small pending table and are
+        folded once a start precedes them, so no batch re-reads the log.
+        """
+        orders = self.orders
+        batch_orders = (written.where(F.col("route") == "order").join(orders.select("awb"), "awb", "left_semi")
+                        .groupBy("awb").agg(F.min("seq").alias("o_start"), F.max("seq").alias("o_last"),
+                                            F.min(F.struct("seq", "event_at")).getField("event_at").alias("o_at"),
+                                            F.count(F.lit(1)).alias("o_n")))
+        marked = warehouse.marked_events(written, self.couriers)
+        pending = self.latest("pending")
+        candidates = marked if pending is None else pending.unionByName(marked)
+        touched = batch_orders.select("awb").unionByName(candidates.select("awb")).distinct()
+        state = self.latest("fold_state")
+        old = (state.join(touched, "awb", "left_semi") if state is not None
+               else self.spark.createDataFrame([], FOLD_STATE_SCHEMA))
+        starts = old.join(batch_orders, "awb", "full_outer").select(
+            "awb",
+            F.least("start", "o_start").alias("start"),
+            F.greatest("last_order", "o_last").alias("last_order"),
+            F.when(F.col("start").isNull() | (F.col("o_start") < F.col("start")), F.col("o_at"))
+            .otherwise(F.col("started_at")).alias("started_at"),
+            (F.coalesce("order_events", F.lit(0)) + F.coalesce("o_n", F.lit(0))).alias("order_events"),
+            F.col("notification_count").alias("old_count"), F.col("last_dispatch").alias("old_dispatch"),
+            F.col("last_track").alias("old_track"), F.col("last_delivery").alias("old_delivery"))
+        positioned = candidates.join(starts.select("awb", "start"), "awb", "left")
+        folded_now = warehouse.reduce_later_events(positioned.where(F.col("seq") > F.col("start")).drop("start"))
+        write_version(positioned.where(F.col("start").isNull() | (F.col("seq") < F.col("start"))).drop("start"),
+                      self.path("pending"), batch_id)
+        merged = starts.join(folded_now, "awb", "left").select(
+            "awb", "start", "last_order", "started_at", "order_events",
+            (F.coalesce("old_count", F.lit(0)) + F.coalesce("notification_count", F.lit(0)))
+            .alias("notification_count"),
+            F.greatest("old_dispatch", "last_dispatch").alias("last_dispatch"),
+            F.greatest("old_track", "last_track").alias("last_track"),
+            F.greatest("old_delivery", "last_delivery").alias("last_delivery"))
+        kept = None if state is None else state.join(touched, "awb", "left_anti")
+        write_version(merged if kept is None else kept.unionByName(merged), self.path("fold_state"), batch_id)
+        changed = self.latest("fold_state").join(touched, "awb", "left_semi")
+        packages = self.inbound.select(F.col("resi").alias("awb"), F.col("warehouse_id").alias("inbound_hub"))
+        with_hub = (orders.join(packages, "awb", "left")
+                    .withColumn("order_hub", F.coalesce("inbound_hub", F.lit(warehouse.DEFAULT_HUB)))
+                    .drop("inbound_hub"))
+        fold = warehouse.fold_columns(changed.join(with_hub, "awb", "inner"), orders.columns)
+        return fold, changed.select("awb")
+
     def _replace(self, name: str, fresh: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
         previous = self.latest(name)
         merged = fresh if previous is None else previous.join(touched, "awb", "left_anti").unionByName(fresh)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from lintas.operators import eta, events, notifications as N, warehouse
 from lintas.sources.streams import read_event_stream
@@ -11,8 +12,10 @@ from lintas.streaming.scans import scans_from_records, start_scan_stream
 from lintas.streaming.warehouse import IncrementalWarehouse, start_warehouse_stream
 
 
-def _split(base, folder, parts=3):
-    raw = pd.read_parquet(table_path(base, "topic_records")).sort_values(["timestamp", "topic", "partition", "offset"])
+def _split(base, folder, parts=3, shuffled=False):
+    raw = pd.read_parquet(table_path(base, "topic_records"))
+    raw = raw.sample(frac=1.0, random_state=11) if shuffled else \
+        raw.sort_values(["timestamp", "topic", "partition", "offset"])
     folder.mkdir()
     chunks = np.array_split(np.arange(len(raw)), parts)
     return [raw.iloc[c] for c in chunks]
@@ -22,9 +25,11 @@ def _drop(chunk, folder, i):
     chunk.to_parquet(folder / f"records-{i}.parquet", index=False)
 
 
-def test_streams_survive_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_streams_survive_restart(spark, sf001, tmp_path, shuffled):
+    """Records arrive in time order, or shuffled so that many events precede their order."""
     folder = tmp_path / "incoming"
-    chunks = _split(sf001, folder)
+    chunks = _split(sf001, folder, shuffled=shuffled)
     t = Tables(spark, sf001)
     work = tmp_path / "work"
     state = IncrementalWarehouse(spark, str(work / "warehouse"), t.parcel_orders, t.couriers, t.inbound_packages,
