@@ -61,13 +61,14 @@ def sample_rows(frame: DataFrame, key: str, rows: int) -> DataFrame:
     return frame.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int(rows / total * (1 << 30)))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``BLOCK_BYTES`` of text, and at least one row."""
+def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
+                block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``block_bytes`` of text, and at least one row."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
         start = size = 0
         for i, n in enumerate(sizes):
-            if size and size + n > BLOCK_BYTES:
+            if size and size + n > block_bytes:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += n

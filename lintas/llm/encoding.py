@@ -1,9 +1,8 @@
 """Token ids of whole texts from public tokenizer files, with the ids of words remembered.
 
 Both supported files never merge pieces across the start of a word, nor from a letter to the comma or full stop
-behind it.  A text's ids are therefore those of its units in sequence: words (with the space before them where
-the file keeps spaces), what follows a word, and the rest of a run of white space.  Most units repeat, which
-makes looking them up much cheaper than encoding each text.
+behind it.  A text's ids are therefore those of its words in sequence.  Most words repeat: a block of texts is cut
+at spaces, its distinct words are looked up or encoded once, and the ids of all texts are gathered in numpy.
 """
 
 from __future__ import annotations
@@ -11,8 +10,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space, as the tokenizers' patterns understand it.
@@ -23,8 +26,10 @@ FILES = {
     "byte_bpe_50k.json": re.compile(f" ?{WORD}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"),
     "word_bpe_49k.json": re.compile(f"{WORD}|[^{SPACE}]+"),
 }
-# Units that a task remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+# Texts are encoded in blocks of about this many bytes: the larger, the fewer distinct words to look up.
+BLOCK_BYTES = 16_000_000
+# Words that a Python worker remembers, about 200 bytes each.
+REMEMBERED = 1_500_000
 
 
 class Encoder:
@@ -32,6 +37,7 @@ class Encoder:
 
     def __init__(self, name: str, folder: str | None = None):
         self.units = FILES[name]
+        self.space = " " if " " in self.units.pattern[:2] else ""  # the space before a word is part of its ids
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         self.tokenizer.encode_special_tokens = True
@@ -39,18 +45,62 @@ class Encoder:
             raise ValueError("ids need more than 16 bits")
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, units: set[str]) -> None:
-        new = list(units - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(units)
-        for first in range(0, len(new), 10_000):
-            some = new[first:first + 10_000]
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words as the bytes of 16-bit integers."""
+        known = self.known
+        parts = {w: self.units.findall(w) for w in words if not w[len(self.space):].isalpha()}
+        units = list({*(w for w in words if w not in parts), *chain.from_iterable(parts.values())} - known.keys())
+        for first in range(0, len(units), 10_000):
+            some = units[first:first + 10_000]
             for unit, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[unit] = array("H", code.ids).tobytes()
+                known[unit] = array("H", code.ids).tobytes()
+        for word, own in parts.items():
+            if own != [word]:
+                known[word] = b"".join([known[p] for p in own])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _codes(self, words: list[str]) -> list[bytes]:
+        codes = list(map(self.known.get, words))
+        new = [i for i, c in enumerate(codes) if c is None]
+        if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+            self._learn([words[i] for i in new])
+            # Parts of the new words may have been forgotten and learned again, but no word of this block is lost.
+            for i in new:
+                codes[i] = self.known[words[i]]
+        return codes
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 16-bit integers; a null text has none."""
-        split = [self.units.findall(t) if t else [] for t in texts]
-        self._learn(set().union(*split))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, s)), np.uint16) for s in split]
+        split = pc.split_pattern(texts.cast(pa.string()).fill_null(""), " ")
+        starts = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        words, index = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        apart: set[int] = set()
+        if self.space:
+            # White space beside a space belongs to a longer run; such texts are cut by the pattern as a whole.
+            # A text may start with white space, and its first word has no space before it.
+            firsts = words.take(pa.array(index[starts[:-1]]))
+            odd = pc.or_(pc.equal(words, ""), pc.not_equal(pc.utf8_trim_whitespace(words), words)).to_numpy(
+                zero_copy_only=False)[index]
+            odd[starts[:-1]] = pc.not_equal(pc.utf8_rtrim_whitespace(firsts), firsts).to_numpy(zero_copy_only=False)
+            apart.update((np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1).tolist())
+            index[starts[:-1]] = np.arange(len(words), len(words) + len(firsts))
+            words = pa.concat_arrays([pc.binary_join_element_wise("", words, self.space), firsts])
+        codes = self._codes(words.to_pylist())
+        pool = np.frombuffer(b"".join(codes), np.uint16)
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
+        begin, length = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        ends = np.cumsum(length)
+        ids = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - length), length)]
+        bounds = np.concatenate([[0], ends])[starts]
+        out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        for i in apart:
+            out[i] = np.frombuffer(b"".join(self._codes(self.units.findall(texts[i].as_py()))), np.uint16)
+        return out
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(name: str, folder: str | None = None) -> Encoder:
+    """The encoder of this process; tasks that run one after another in a worker share what it remembers."""
+    return Encoder(name, folder)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import text_blocks
-from .encoding import Encoder
+from .encoding import BLOCK_BYTES, shared_encoder
 
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
     alone.  Rows with a null or repeated doc_id are packed like all others.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, tokenizer_dir)
+        encoder = shared_encoder(tokenizer, tokenizer_dir)
         base = TaskContext.get().partitionId() << 32
         names, ids, pieces, sequences, groups = [], [], [], 0, 0
 
@@ -107,9 +107,9 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
 
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(),
                  pa.int64()]
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             kinds[0] = block.column("doc_id").type
-            for name, code in zip(block.column("doc_id").to_pylist(), encoder.encode(block.column("text").to_pylist())):
+            for name, code in zip(block.column("doc_id").to_pylist(), encoder.encode(block.column("text"))):
                 pieces.append((len(code) + 1, len(names), 0))
                 names.append(name)
                 ids.append(np.append(code, np.uint16(end_id)))

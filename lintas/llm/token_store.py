@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .common import text_blocks, work_path
-from .encoding import Encoder
+from .encoding import BLOCK_BYTES, shared_encoder
 from .files import open_file, write_file
 
 MAGIC = b"TOKSHRD1"
@@ -143,10 +143,10 @@ def write_store(docs: DataFrame, path: str | None = None, tokenizer: str = "word
     folder = path or work_path(spark, "tokens")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, codes, end = Encoder(tokenizer, tokenizer_dir), [], [], np.array([end_id], "<u2")
-        for block in text_blocks(batches):
+        encoder, keys, codes, end = shared_encoder(tokenizer, tokenizer_dir), [], [], np.array([end_id], "<u2")
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             keys.append(block.column("doc_id").fill_null(NO_KEY).to_numpy(zero_copy_only=False))
-            for code in encoder.encode(block.column("text").to_pylist()):
+            for code in encoder.encode(block.column("text")):
                 codes += [np.concatenate([code, end])]
         if codes:
             shard = TaskContext.get().partitionId()
