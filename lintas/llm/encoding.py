@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Characters with the Unicode property White_Space, as the tokenizers' patterns understand it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -28,65 +28,81 @@ FILES = {
 }
 # Texts are encoded in blocks of about this many bytes: the larger, the fewer distinct words to look up.
 BLOCK_BYTES = 16_000_000
-# Words that a Python worker remembers, about 200 bytes each.
-REMEMBERED = 1_500_000
+# What a Python worker remembers, about 200 bytes each: units with their ids, and words made of several units.
+UNITS, WORDS = 1_500_000, 600_000
 
 
 class Encoder:
     """Encodes texts to 16-bit ids; ``name`` is one of ``FILES`` in ``folder`` (default ``TOKENIZER_DIR``)."""
 
     def __init__(self, name: str, folder: str | None = None):
-        self.units = FILES[name]
-        self.space = " " if " " in self.units.pattern[:2] else ""  # the space before a word is part of its ids
+        self.pattern = FILES[name]
+        self.spaced = " " in self.pattern.pattern[:2]  # the space before a word is part of its ids
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
-        self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-        self.tokenizer.encode_special_tokens = True
+        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
+        # Lower-case ASCII letters need neither normalisation nor another cut.
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids need more than 16 bits")
-        self.known: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words as the bytes of 16-bit integers."""
-        known = self.known
-        parts = {w: self.units.findall(w) for w in words if not w[len(self.space):].isalpha()}
-        units = list({*(w for w in words if w not in parts), *chain.from_iterable(parts.values())} - known.keys())
-        for first in range(0, len(units), 10_000):
-            some = units[first:first + 10_000]
-            for unit, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[unit] = array("H", code.ids).tobytes()
-        for word, own in parts.items():
-            if own != [word]:
-                known[word] = b"".join([known[p] for p in own])
+    def _learn(self, units: list[str]) -> None:
+        if len(self.units) + len(units) > UNITS:
+            self.units.clear()
+        simple = [u for u in units if u.isascii() and u.lstrip(" ").isalpha() and (self.spaced or u.islower())]
+        others = list(set(units).difference(simple))
+        for tokenizer, some in ((self.plain, simple), (self.tokenizer, others)):
+            for first in range(0, len(some), 10_000):
+                part = some[first:first + 10_000]
+                for unit, code in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    self.units[unit] = array("H", code.ids).tobytes()
 
     def _codes(self, words: list[str]) -> list[bytes]:
-        codes = list(map(self.known.get, words))
-        new = [i for i, c in enumerate(codes) if c is None]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-            self._learn([words[i] for i in new])
-            # Parts of the new words may have been forgotten and learned again, but no word of this block is lost.
-            for i in new:
-                codes[i] = self.known[words[i]]
+        """Ids of each word, as the bytes of 16-bit integers."""
+        codes = list(map(self.units.get, words))
+        parts = {}
+        for i in [i for i, c in enumerate(codes) if c is None]:
+            codes[i] = self.words.get(words[i])
+            if codes[i] is None:
+                parts[i] = self.pattern.findall(words[i])
+        needed = set(chain.from_iterable(parts.values()))
+        found = {u: self.units[u] for u in needed & self.units.keys()}
+        self._learn(list(needed - found.keys()))
+        if len(self.words) + len(parts) > WORDS:
+            self.words.clear()
+        for i, own in parts.items():
+            codes[i] = b"".join([found[u] if u in found else self.units[u] for u in own])
+            if len(own) > 1:
+                self.words[words[i]] = codes[i]
         return codes
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 16-bit integers; a null text has none."""
-        split = pc.split_pattern(texts.cast(pa.string()).fill_null(""), " ")
+        texts = texts.cast(pa.string()).fill_null("")
+        if self.spaced:  # a word that starts a line keeps the line feed
+            split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        else:  # white space and the case of letters do not matter
+            split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         starts = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
         words, index = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         apart: set[int] = set()
-        if self.space:
-            # White space beside a space belongs to a longer run; such texts are cut by the pattern as a whole.
-            # A text may start with white space, and its first word has no space before it.
-            firsts = words.take(pa.array(index[starts[:-1]]))
-            odd = pc.or_(pc.equal(words, ""), pc.not_equal(pc.utf8_trim_whitespace(words), words)).to_numpy(
+        if self.spaced:
+            # Longer runs of white space are cut differently; such texts go through the pattern as a whole.
+            inner = pc.utf8_ltrim(words, "\n")
+            odd = pc.or_(pc.equal(inner, ""), pc.not_equal(pc.utf8_trim_whitespace(inner), inner)).to_numpy(
                 zero_copy_only=False)[index]
+            # The first word of a text has no space before it, may be empty, and may start with white space.
+            firsts = words.take(pa.array(index[starts[:-1]]))
             odd[starts[:-1]] = pc.not_equal(pc.utf8_rtrim_whitespace(firsts), firsts).to_numpy(zero_copy_only=False)
             apart.update((np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1).tolist())
             index[starts[:-1]] = np.arange(len(words), len(words) + len(firsts))
-            words = pa.concat_arrays([pc.binary_join_element_wise("", words, self.space), firsts])
+            spaced = pc.if_else(pc.starts_with(words, "\n"), words, pc.binary_join_element_wise("", words, " "))
+            words = pa.concat_arrays([spaced, firsts])
         codes = self._codes(words.to_pylist())
         pool = np.frombuffer(b"".join(codes), np.uint16)
         sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
@@ -96,7 +112,7 @@ class Encoder:
         bounds = np.concatenate([[0], ends])[starts]
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         for i in apart:
-            out[i] = np.frombuffer(b"".join(self._codes(self.units.findall(texts[i].as_py()))), np.uint16)
+            out[i] = np.frombuffer(b"".join(self._codes(self.pattern.findall(texts[i].as_py()))), np.uint16)
         return out
 
 

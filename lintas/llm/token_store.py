@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .common import text_blocks, work_path
-from .encoding import BLOCK_BYTES, shared_encoder
+from .encoding import shared_encoder
 from .files import open_file, write_file
 
 MAGIC = b"TOKSHRD1"
 HEADER = struct.Struct("<8sQQQQ")  # magic, documents, ids, distinct keys, buckets
 NO_KEY = np.iinfo(np.int64).min  # stands for a null doc_id
 BUCKET_KEYS = 4
+# Smaller blocks than the encoder's best, because the ids of a whole shard are in memory beside them.
+ENCODER_BYTES = 8_000_000
 END_ID = 2
 
 
@@ -144,7 +146,7 @@ def write_store(docs: DataFrame, path: str | None = None, tokenizer: str = "word
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, codes, end = shared_encoder(tokenizer, tokenizer_dir), [], [], np.array([end_id], "<u2")
-        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+        for block in text_blocks(batches, block_bytes=ENCODER_BYTES):
             keys.append(block.column("doc_id").fill_null(NO_KEY).to_numpy(zero_copy_only=False))
             for code in encoder.encode(block.column("text")):
                 codes += [np.concatenate([code, end])]
