@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import Stored
@@ -26,11 +26,17 @@ MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _document_key() -> F.Column:
+def _document_key() -> Column:
     """Names a document by its doc_id and text; rows equal in both are one document."""
     return F.xxhash64("doc_id", "text")
 
 
+def _word_count(line: Column) -> Column:
+    """Number of words between spaces, tabs and carriage returns."""
+    plain = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.size(F.array_remove(F.split(plain, " "), ""))
+
+
 def _ranked(groups: DataFrame, by: list[str], stored: Stored) -> DataFrame:
     """Distinct groups with a rank in the order of ``by``, stored so that ranks never change."""
     ordered = groups.repartitionByRange(*by).sortWithinPartitions(*by)
@@ -43,7 +49,7 @@ def suffix_ranks(docs: DataFrame, min_words: int, stored: Stored) -> tuple[DataF
     ``place`` counts the lines with a word; a window of ``level`` starts at its place and has 2 ** level lines.
     """
     lines = (docs.select("doc_id", _document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
-             .select("doc_id", "key", "line", F.regexp_count("value", F.lit(WORD)).alias("words"),
+             .select("doc_id", "key", "line", _word_count(F.col("value")).alias("words"),
                      F.unhex(F.md5("value")).alias("value")).where("words > 0"))
     lines = stored.keep(lines)
     repeated = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("value")
@@ -154,6 +160,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("cut_runs")))
     kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists(
         "cut_runs", lambda r: (n >= r.first_line) & (n <= r.last_line)))
-    joined = docs.withColumn("cut_key", _document_key()).join(cuts.withColumnRenamed("key", "cut_key"), "cut_key", "left")
+    # The merge join keeps the plan, and what it needs on disk, alike at every size.
+    joined = docs.withColumn("cut_key", _document_key()).join(
+        cuts.withColumnRenamed("key", "cut_key").hint("merge"), "cut_key", "left")
     text = F.when(F.col("cut_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("text", text).select(*docs.columns, "cut_runs")
