@@ -84,5 +84,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
 def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Documents that contain no test item."""
     leaks = Stored(docs.sparkSession, "leaked").keep(find_leaks(docs, items, threshold).select(
-        F.col("key").alias("leak_key")).distinct())
-    return docs.withColumn("leak_key", _document_key()).join(leaks, "leak_key", "left_anti").select(*docs.columns)
+        F.col("key").alias("__leak_key")).distinct())
+    return docs.withColumn("__leak_key", _document_key()).join(leaks, "__leak_key", "left_anti").select(*docs.columns)

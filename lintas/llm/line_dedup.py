@@ -153,15 +153,15 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """Every document with later copies of repeated line runs cut out of its text.
 
     Adds ``cut_runs``, the deleted (first_line, last_line) pairs, null where nothing was cut.  Null and empty
-    texts pass unchanged.  Rows that repeat a document are cut alike.
+    texts pass unchanged.  An earlier column ``cut_runs`` is replaced.  Rows that repeat a document are cut alike.
     """
-    stored = Stored(docs.sparkSession, "lines")
+    docs, stored = docs.drop("cut_runs"), Stored(docs.sparkSession, "lines")
     cuts = stored.keep(repeated_runs(docs, min_words, stored).groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("cut_runs")))
     kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists(
         "cut_runs", lambda r: (n >= r.first_line) & (n <= r.last_line)))
     # The merge join keeps the plan, and what it needs on disk, alike at every size.
-    joined = docs.withColumn("cut_key", _document_key()).join(
-        cuts.withColumnRenamed("key", "cut_key").hint("merge"), "cut_key", "left")
+    joined = docs.withColumn("__cut_key", _document_key()).join(
+        cuts.withColumnRenamed("key", "__cut_key").hint("merge"), "__cut_key", "left")
     text = F.when(F.col("cut_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("text", text).select(*docs.columns, "cut_runs")

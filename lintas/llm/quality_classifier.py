@@ -98,11 +98,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict |
     if not (label == 1).any() or known.all():
         return None
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = (x - mean) / scale / np.sqrt(x.shape[1])
+    scale[:PAIR_BUCKETS] *= np.sqrt(PAIR_BUCKETS)  # all pairs together weigh as much as one shape statistic
+    x = (x - mean) / scale
     prior = min(0.98, float((label[known] == 1).mean()))
     w = fit_pu(x[label == 1], x[~known], prior)
     slope, offset = _calibrate(x[known] @ w[:-1] + w[-1], label[known])
-    return {"mean": mean, "scale": scale * np.sqrt(x.shape[1]), "w": w * slope, "offset": offset, "prior": prior}
+    return {"mean": mean, "scale": scale, "w": w * slope, "offset": offset, "prior": prior}
 
 
 def _scores(texts: Iterable, model: dict | None) -> np.ndarray:
