@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rating as R
 from ..functions.geo import haversine_km
-from .ordering import with_global_position
+from .ordering import hour_number, with_global_position
 
 BOOKED_STATUS = "Shipment Created"
 QUOTE_AWB, QUOTE_STATUS = "CALC-ONLY", "Calculated"
@@ -192,7 +192,8 @@ ORDER_SUMMARY = ["awb", "tarif_total", "distance", "eta", "status", "created_at"
 def list_orders(orders: DataFrame) -> DataFrame:
     """Every order newest first (ties by waybill) with its 1-based position."""
     ranked = with_global_position(orders.select(*ORDER_SUMMARY),
-                                  [F.col("created_at").desc(), F.col("awb").asc()])
+                                  [F.col("created_at").desc(), F.col("awb").asc()],
+                                  -hour_number(F.col("created_at")))
     return ranked.select("position", *ORDER_SUMMARY)
 
 

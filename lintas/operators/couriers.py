@@ -21,6 +21,8 @@ PICKED_UP_EVENT, DISPATCH_ASSIGNED = "package.picked_up", "dispatch.assigned"
 # Route text written on each dispatch, and the user the dispatch event is addressed to.
 ROUTE_TEMPLATE = "Pick up in zone {zone}"
 DISPATCH_EVENT_USER = "dispatch-notifier"
+# Requests are numbered per zone in stretches of this many log positions.
+QUEUE_BUCKET = 100_000
 PROFILE = ["name", "phone_number", "zone", "status", "vehicle_type"]
 COURIER_COLUMNS = ["id", *PROFILE]
 
@@ -113,11 +115,11 @@ def auto_dispatch(requests: DataFrame, couriers: DataFrame) -> DataFrame:
     dispatch = requests.where(F.col("kind") == "dispatch")
     valid = F.col("order_id").isNotNull() & (F.col("order_id") != "")
     queued = with_group_position(dispatch.where(valid & F.col("pickup_zone").isNotNull()), ["pickup_zone"],
-                                 [F.col("seq")], "k")
+                                 [F.col("seq")], F.floor(F.col("seq") / QUEUE_BUCKET), "k")
     supply = with_group_position(
         couriers.where(F.col("status") == AVAILABLE).select(F.col("zone").alias("pickup_zone"),
                                                             F.col("id").alias("courier_id")),
-        ["pickup_zone"], [F.col("courier_id")], "k")
+        ["pickup_zone"], [F.col("courier_id")], F.substring("courier_id", 1, 6), "k")
     paired = queued.join(supply, ["pickup_zone", "k"], "left")
     no_zone = dispatch.where(valid & F.col("pickup_zone").isNull()) \
         .withColumn("courier_id", F.lit(None).cast("string"))

@@ -258,12 +258,11 @@ BUSIEST_WAYBILLS = 20
 def busiest_waybills(records: DataFrame, n: int = BUSIEST_WAYBILLS) -> DataFrame:
     """The ``n`` waybills with the most broker records, per topic, with their share of all records.
 
-    Counted from the record key (the waybill) with map-side partial counts; the
-    grand total comes from the same rollup and is attached over the top rows only.
+    Counted by the waybill that the decoded record names, which needs no key, with
+    map-side partial counts; the grand total comes from the same rollup and is
+    attached over the top rows only.
     """
-    route = topic_route(F.col("topic"))
-    counts = (records.where(F.col("key").isNotNull() & (F.col("key") != ""))
-              .select(F.col("key").alias("awb"), route.alias("route"))
+    counts = (route_events(decode_events(records, lean=True)).select(F.col("waybill").alias("awb"), "route")
               .rollup("awb")
               .agg(F.grouping_id("awb").alias("g"), F.count(F.lit(1)).alias("records"),
                    *[F.count_if(F.col("route") == r).alias(f"{r}_records") for r in ROUTE_RANK]))

@@ -1,4 +1,11 @@
-"""Positions in a total order without moving all rows through one task."""
+"""Positions in a total order without moving all rows through one task.
+
+Rows are numbered inside buckets: a ``bucket`` is a whole number that never
+falls along the order, such as the hour of a time.  The row counts of the
+buckets before it (a table with one row per bucket) shift those numbers to
+positions.  A row's bucket depends on its own values only, so positions are
+exact however the rows are partitioned.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +13,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order`` (which must be a total order).
+def hour_number(time: Column) -> Column:
+    """Hours since 1970 of a wall-clock time, as an order-preserving bucket."""
+    return F.datediff(time, F.lit("1970-01-01").cast("date")) * 24 + F.hour(time)
+
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the preceding partitions (a table with one
-    row per partition), so no task ever holds more than one range.
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], bucket: Column,
+                        name: str = "position") -> DataFrame:
+    """Add a 1-based position within each group in ``order`` (a total order per group).
+
+    ``bucket`` must not be null.  A hot group spreads over its buckets.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))
+    keys = [*group, "_bucket"]
+    marked = df.withColumn("_bucket", bucket)
+    counts = marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = marked.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return (local.join(offsets, keys).withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+def with_global_position(df: DataFrame, order: list[Column], bucket: Column, name: str = "position") -> DataFrame:
+    """Add a 1-based position in ``order`` (a total order) over all rows."""
+    return with_group_position(df, [], order, bucket, name)
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "position") -> DataFrame:
     """First ``n`` rows in ``order`` with their 1-based position (planned as a top-k)."""
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def with_group_position(df: DataFrame, group: list[str], order: list[Column],
-                        name: str = "position") -> DataFrame:
-    """Add a 1-based position within each group in ``order`` (a total order per group).
-
-    Rows are range-partitioned on (group, order), so a hot group spreads over
-    several partitions.  Each partition numbers its rows per group, and the
-    counts of the same group in earlier partitions (a table of at most one row
-    per partition and group) shift those numbers to positions.
-    """
-    keys = [F.col(g) for g in group] + order
-    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
-    counts = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_pid", *group])
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))

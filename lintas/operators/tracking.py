@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import top_n, with_group_position
+from .ordering import hour_number, top_n, with_group_position
 
 SCAN_COLUMNS = ["doc_id", "resi_id", "location_code", "activity_code", "photo_url", "timestamp"]
 RECENT_SCANS = 100
+NO_TIME = 1 << 30  # hour that stands for a missing time, beyond all others
 
 
 def ingest_scans(scans: DataFrame, now: Column | None = None) -> DataFrame:
@@ -42,14 +43,16 @@ def tracking_histories(scans: DataFrame, descending: bool = False) -> DataFrame:
 def tracking_history_rows(scans: DataFrame, descending: bool = False) -> DataFrame:
     """The same histories in long form: one row per scan with its 1-based place in its waybill's history.
 
-    Positions are computed over range partitions of (waybill, time), so a
+    Positions are computed over the hours of each waybill, so a
     waybill holding a large share of all scans is spread over many tasks; this
     is the form to use when histories are too long to hold as one array.
     """
     keyed = scans.where(F.col("resi_id").isNotNull() & (F.col("resi_id") != ""))
     order = [F.col("timestamp").desc_nulls_last(), F.col("doc_id").desc()] if descending else \
         [F.col("timestamp").asc_nulls_first(), F.col("doc_id").asc()]
-    return with_group_position(keyed.select(*SCAN_COLUMNS), ["resi_id"], order, "position")
+    hour = hour_number(F.col("timestamp"))
+    bucket = F.coalesce(-hour if descending else hour, F.lit(NO_TIME if descending else -NO_TIME))
+    return with_group_position(keyed.select(*SCAN_COLUMNS), ["resi_id"], order, bucket)
 
 
 def recent_scans(scans: DataFrame, n: int = RECENT_SCANS) -> DataFrame:

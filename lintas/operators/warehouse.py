@@ -12,11 +12,10 @@ event whose waybill is a booked order; from there on
   courier; the delivery time from the last ``DELIVERED`` scan;
 * ``notification_count`` counts shipping and tracking records after the start.
 
-Plan shape: order events are aggregated per waybill first (map-side partial
-aggregation, so a hot waybill never gathers in one task) and joined 1:1 with
-the orders.  Shipping and tracking events are then joined to those starts and
-aggregated per waybill with ``max(struct(seq, ...))``, again with partial
-aggregation; a skewed waybill in that join is split by adaptive execution.
+Plan shape: all events are reduced per waybill in one aggregation with map-side
+partial results, so a hot waybill never gathers in one task, and the reduced
+rows are joined 1:1 with the orders.  Only the notification count joins events
+to their waybill's start, and only jobs that return it pay for that join.
 """
 
 from __future__ import annotations
@@ -93,6 +92,12 @@ def enrich_order_events(log: DataFrame, orders: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "awb", *ORDER_MEASURES))
 
 
+def _orders_with_hub(orders: DataFrame, inbound: DataFrame) -> DataFrame:
+    packages = inbound.select(F.col("resi").alias("awb"), F.col("warehouse_id").alias("inbound_hub"))
+    return (orders.join(packages, "awb", "left")
+            .withColumn("order_hub", F.coalesce("inbound_hub", F.lit(DEFAULT_HUB))).drop("inbound_hub"))
+
+
 def shipment_starts(log: DataFrame, orders: DataFrame, inbound: DataFrame) -> DataFrame:
     """One row per started waybill: start and last order-event keys, the order row and hub.
 
@@ -104,10 +109,7 @@ def shipment_starts(log: DataFrame, orders: DataFrame, inbound: DataFrame) -> Da
              .agg(F.min("seq").alias("start"), F.max("seq").alias("last_order"),
                   F.min(F.struct("seq", "event_at")).getField("event_at").alias("started_at"),
                   F.count(F.lit(1)).alias("order_events")))
-    packages = inbound.select(F.col("resi").alias("awb"), F.col("warehouse_id").alias("inbound_hub"))
-    with_hub = (orders.join(packages, "awb", "left")
-                .withColumn("order_hub", F.coalesce("inbound_hub", F.lit(DEFAULT_HUB))).drop("inbound_hub"))
-    return stats.join(with_hub, "awb", "inner")
+    return stats.join(_orders_with_hub(orders, inbound), "awb", "inner")
 
 
 def courier_ids(couriers: DataFrame) -> DataFrame:
@@ -150,9 +152,9 @@ def driver_measures(enriched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the fold
 
-def marked_events(log: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Shipping and tracking events, each dispatch marked with whether its courier is known."""
-    events = (log.where(F.col("route").isin("shipping", "tracking"))
+def marked_events(log: DataFrame, couriers: DataFrame, routes: tuple[str, ...] = ("shipping", "tracking")) -> DataFrame:
+    """Events of the given routes, each dispatch marked with whether its courier is known."""
+    events = (log.where(F.col("route").isin(*routes))
               .select("awb", "route", "seq", "event_at", "courier_id", "status", "location"))
     # Rows without a courier id get a per-record key that matches no courier, so a shuffle
     # join never gathers them in one partition.
@@ -162,13 +164,6 @@ def marked_events(log: DataFrame, couriers: DataFrame) -> DataFrame:
     return events.withColumn("_courier_key", lookup_key).join(known, "_courier_key", "left").drop("_courier_key")
 
 
-def _later_events(log: DataFrame, couriers: DataFrame, starts: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Shipping and tracking events that follow their waybill's start, dispatches marked by courier."""
-    spread = [F.col("seq.partition"), F.col("seq.offset")]
-    return (salted_join(marked_events(log, couriers), starts.select("awb", "start"), "awb", hot, spread)
-            .where(F.col("seq") > F.col("start")))
-
-
 def reduce_later_events(later: DataFrame) -> DataFrame:
     """Per waybill: event count and the last dispatch, tracking event and delivery (all mergeable)."""
     is_track = F.col("route") == "tracking"
@@ -181,20 +176,48 @@ def reduce_later_events(later: DataFrame) -> DataFrame:
         F.max(F.when(delivered, F.struct("seq", "event_at"))).alias("last_delivery"))
 
 
-def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
-                  inbound: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """One row per started waybill with the folded state and the order row.
+def notification_counts_after_start(log: DataFrame, starts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """(awb, notification_count): shipping and tracking events that follow the start of their waybill.
 
-    ``hot`` (column ``awb``) names waybills whose events are spread over
-    several tasks in the join to their starts (see :mod:`lintas.operators.skew`).
+    ``hot`` (column ``awb``) names waybills whose events are spread over several tasks in this join (see
+    :mod:`lintas.operators.skew`).
+    """
+    later = log.where(F.col("route").isin("shipping", "tracking")).select("awb", "seq")
+    return (salted_join(later, starts.select("awb", "start"), "awb", hot, [F.col("seq.partition"), F.col("seq.offset")])
+            .where(F.col("seq") > F.col("start")).groupBy("awb").agg(F.count(F.lit(1)).alias("notification_count")))
+
+
+def shipment_state(log: DataFrame, orders: DataFrame, couriers: DataFrame, inbound: DataFrame) -> DataFrame:
+    """One row per started waybill with the folded state and the order row, from one scan of the log.
+
+    The last dispatch, tracking event or delivery of a waybill follows its start exactly when its place in the
+    event order is later, so everything but the notification count comes out of a single aggregation.
 
-    Columns: the order's columns, start, started_at, order_hub, order_status,
-    warehouse_id, courier_id, vehicle_type, driver_earnings, driver_rating,
-    delivered_at, actual_duration_hours, notification_count.
+    Columns: the order's columns, start, started_at, order_hub, order_events, order_status, warehouse_id,
+    courier_id, vehicle_type, driver_earnings, driver_rating, delivered_at, actual_duration_hours.
     """
-    starts = shipment_starts(log, orders, inbound)
-    state = reduce_later_events(_later_events(log, couriers, starts, hot))
-    return fold_columns(starts.join(state, "awb", "left"), orders.columns)
+    is_order, is_track = F.col("route") == "order", F.col("route") == "tracking"
+    dispatch = (F.col("route") == "shipping") & F.coalesce(F.col("known_courier"), F.lit(False))
+    last = {"last_dispatch": (dispatch, ("seq", "courier_id", "vehicle_type")),
+            "last_track": (is_track, ("seq", "status", "location")),
+            "last_delivery": (is_track & (F.upper(F.col("status")) == "DELIVERED"), ("seq", "event_at"))}
+    folded = marked_events(log, couriers, ("order", "shipping", "tracking")).groupBy("awb").agg(
+        F.min(F.when(is_order, F.struct("seq", "event_at"))).alias("first_order"),
+        F.max(F.when(is_order, F.col("seq"))).alias("last_order"), F.count_if(is_order).alias("order_events"),
+        *[F.max(F.when(rule, F.struct(*fields))).alias(name) for name, (rule, fields) in last.items()])
+    started = folded.where("first_order is not null").select(
+        "awb", F.col("first_order.seq").alias("start"), F.col("first_order.event_at").alias("started_at"), "last_order",
+        "order_events", *[F.when(F.col(f"{n}.seq") > F.col("first_order.seq"), F.col(n)).alias(n) for n in last])
+    return fold_columns(started.join(_orders_with_hub(orders, inbound), "awb", "inner"), orders.columns)
+
+
+def shipment_fold(log: DataFrame, orders: DataFrame, couriers: DataFrame,
+                  inbound: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """:func:`shipment_state` with each waybill's notification_count, which needs a second scan of the log."""
+    state = shipment_state(log, orders, couriers, inbound)
+    counts = notification_counts_after_start(log, state, hot)
+    return state.join(counts, "awb", "left").withColumn(
+        "notification_count", F.coalesce("notification_count", F.lit(0)).cast("int"))
 
 
 def fold_columns(folded: DataFrame, order_columns: list[str]) -> DataFrame:
@@ -222,7 +245,8 @@ def fold_columns(folded: DataFrame, order_columns: list[str]) -> DataFrame:
         .alias("driver_rating"),
         delivered_at.alias("delivered_at"),
         hours_between(delivered_at, F.col("created_at")).alias("actual_duration_hours"),
-        F.coalesce(F.col("notification_count"), F.lit(0)).cast("int").alias("notification_count"),
+        *([F.coalesce(F.col("notification_count"), F.lit(0)).cast("int").alias("notification_count")]
+          if "notification_count" in folded.columns else []),
     )
 
 
@@ -294,7 +318,8 @@ def shipment_fact(fold: DataFrame, predictions: DataFrame | None = None) -> Data
         .cast(DEC).alias("volumetric_weight"),
         F.col("driver_earnings").cast(DEC).alias("driver_earnings"),
         F.col("driver_rating").cast(DEC).alias("driver_rating"),
-        "actual_duration_hours", "delivered_at", "started_at", "notification_count")
+        "actual_duration_hours", "delivered_at", "started_at",
+        *[c for c in ("notification_count",) if c in fold.columns])
     if predictions is None:
         withp = base.withColumn("predicted_duration_hours", F.lit(None).cast("double"))
     else:

@@ -1,5 +1,6 @@
--- The 20 waybills (record keys) with the most broker records, per topic, with their share of all keyed records.
-WITH k AS (SELECT key AS awb, string_split(topic, '.')[-1] AS route FROM topic_records WHERE key IS NOT NULL AND key <> ''),
+-- The 20 waybills with the most broker records, per topic, with their share of all records that name a waybill.
+WITH {{event_log}},
+k AS (SELECT waybill AS awb, route FROM named WHERE NOT malformed AND waybill IS NOT NULL),
 c AS (
   SELECT awb, count(*) AS records, count(*) FILTER (WHERE route = 'order') AS order_records,
     count(*) FILTER (WHERE route = 'shipping') AS shipping_records,

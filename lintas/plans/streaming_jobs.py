@@ -22,7 +22,7 @@ RECORD_FILE = "topic_records.parquet"
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_event_stream(spark, base_dir, file_glob=RECORD_FILE)
+    return read_event_stream(spark, f"{base_dir}/{RECORD_FILE}")
 
 
 def stream_scans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,13 +20,15 @@ class Warehouse:
 
     With ``materialize`` the shipment fold (one row per shipment) is written
     once to the checkpoint folder and every consumer reads that copy, instead
-    of each branch of a plan folding the event log again.
+    of each branch of a plan folding the event log again.  ``counts`` adds each
+    shipment's notification count, which costs another scan of the log.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False, counts: bool = False):
         self.t = Tables(spark, base_dir)
         self.spark = spark
         self.materialize = materialize
+        self.counts = counts
 
     @cached_property
     def log(self) -> DataFrame:
@@ -39,8 +41,8 @@ class Warehouse:
 
     @cached_property
     def fold(self) -> DataFrame:
-        fold = warehouse.shipment_fold(self.log, self.t.parcel_orders, self.t.couriers,
-                                       self.t.inbound_packages, self.hot)
+        tables = (self.log, self.t.parcel_orders, self.t.couriers, self.t.inbound_packages)
+        fold = warehouse.shipment_fold(*tables, self.hot) if self.counts else warehouse.shipment_state(*tables)
         if self.materialize:
             checkpoint_root(self.spark)
             fold = fold.checkpoint(eager=True)
@@ -92,7 +94,7 @@ def shipment_status_fold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shipment_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True)
+    return Warehouse(spark, base_dir, materialize=True, counts=True).fact(with_predictions=True)
 
 
 def enrich_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def delivery_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def notification_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.notification_counts(Warehouse(spark, base_dir).fold)
+    return warehouse.notification_counts(Warehouse(spark, base_dir, counts=True).fold)
 
 
 def fact_notification(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,7 +288,7 @@ def report_destination_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures by year, month, service and origin province (any attributes can be chosen)."""
-    fact = Warehouse(spark, base_dir, materialize=True).fact(with_predictions=True)
+    fact = Warehouse(spark, base_dir, materialize=True, counts=True).fact(with_predictions=True)
     fact = fact.withColumn("year", F.year("created_at")).withColumn("month_num", F.month("created_at"))
     return reports.report_measures(fact, ["year", "month_num", "service_type", "origin_province"])
 

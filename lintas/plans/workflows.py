@@ -12,12 +12,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import booking, couriers, hubs, notifications
 from ..operators.events import TOPICS
-from ..sources.sinks import append_table, publish_events, read_latest, write_version
+from ..sources.sinks import append_table, publish_events, read_latest, table_exists, write_version
 from ..sources.tables import Tables
 
+# The user that events of hub scans are addressed to.
+INBOUND_EVENT_USER = "hub-notifier"
+
 log = logging.getLogger(__name__)
 
 
@@ -32,24 +36,28 @@ def _publish(events: DataFrame, topic: str, folder: str | None, broker_options:
 
 def book_and_announce(spark: SparkSession, base_dir: str, orders_path: str, topic_folder: str | None = None,
                       broker_options: dict | None = None) -> DataFrame:
-    """Book every request, append the orders, then publish one order.created event per order."""
+    """Book every request, append the orders not stored yet, then publish one order.created event for each of them."""
     booked = booking.book_orders(Tables(spark, base_dir).order_requests)
+    if table_exists(spark, orders_path):
+        booked = booked.join(spark.read.parquet(orders_path).select("awb"), "awb", "left_anti").select(*booked.columns)
     append_table(booked, orders_path)
-    stored = spark.read.parquet(orders_path)
-    _publish(booking.order_events(stored), TOPICS["order"], topic_folder, broker_options)
-    return stored
+    _publish(booking.order_events(booked), TOPICS["order"], topic_folder, broker_options)
+    return spark.read.parquet(orders_path)
 
 
 def dispatch_and_announce(spark: SparkSession, base_dir: str, root: str, version: int,
                           topic_folder: str | None = None, broker_options: dict | None = None) -> DataFrame:
-    """Dispatch requests against the latest courier snapshot, write the next snapshot and the dispatches,
+    """Dispatch requests against the latest courier snapshot, write the next snapshot, the run and all dispatches so far,
     then publish one package.picked_up event per assignment."""
     t = Tables(spark, base_dir)
     snapshot = read_latest(spark, f"{root}/couriers", before=version)
     snapshot = snapshot if snapshot is not None else t.couriers.select(*couriers.COURIER_COLUMNS)
     assigned = couriers.auto_dispatch(t.dispatch_requests, snapshot)
-    write_version(assigned, f"{root}/dispatches", version)
-    stored = read_latest(spark, f"{root}/dispatches")
+    stored = spark.read.parquet(write_version(assigned, f"{root}/dispatch_runs", version))
+    dispatches, earlier = stored.where("outcome = 'assigned'"), read_latest(spark, f"{root}/dispatches", before=version)
+    if earlier is not None:
+        dispatches = dispatches.unionByName(earlier.join(dispatches.select("order_id"), "order_id", "left_anti"))
+    write_version(dispatches, f"{root}/dispatches", version)
     write_version(couriers.couriers_after_dispatch(snapshot, stored), f"{root}/couriers", version)
     _publish(couriers.dispatch_events(stored), TOPICS["shipping"], topic_folder, broker_options)
     return couriers.dispatch_rows(stored)
@@ -60,7 +68,8 @@ def inbound_and_announce(spark: SparkSession, base_dir: str, root: str, version:
     """Apply inbound scans to the package snapshot as a new version, then publish every scan's event."""
     t = Tables(spark, base_dir)
     write_version(hubs.process_inbound(t.inbound_packages, t.hub_requests), f"{root}/packages", version)
-    _publish(hubs.inbound_events(t.hub_requests), TOPICS["tracking"], topic_folder, broker_options)
+    events = hubs.inbound_events(t.hub_requests).withColumn("user_id", F.lit(INBOUND_EVENT_USER))
+    _publish(events, TOPICS["tracking"], topic_folder, broker_options)
     return read_latest(spark, f"{root}/packages")
 
 

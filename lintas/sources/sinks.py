@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ENVELOPE = ("event_id", "event_type", "user_id", "awb", "occurred_at")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -35,6 +38,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
@@ -85,10 +93,17 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], update_cols:
 
 
 def event_records(events: DataFrame, topic: str, key_col: str = "awb") -> DataFrame:
-    """Envelope rows as broker records: topic, key (the waybill) and JSON value."""
-    payload = [c for c in events.columns if c != "key"]
+    """Event rows as broker records: topic, key (the waybill) and the JSON envelope.
+
+    Times are written in UTC with their zone.  Columns beyond the envelope, such
+    as the courier or the location, go into its metadata.
+    """
+    details = [c for c in events.columns if c not in (*ENVELOPE, "metadata", "key", "request_id")]
+    metadata = [F.col("metadata")] if "metadata" in events.columns else [F.struct(*details).alias("metadata")] * bool(details)
+    fields = [F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias(c) if c == "occurred_at" else F.col(c)
+              for c in ENVELOPE if c in events.columns]
     return events.select(F.lit(topic).alias("topic"), F.col(key_col).alias("key"),
-                         F.to_json(F.struct(*payload)).alias("value"))
+                         F.to_json(F.struct(*fields, *metadata)).alias("value"))
 
 
 def publish_events(events: DataFrame, topic: str, *, broker_options: dict | None = None,

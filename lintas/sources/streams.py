@@ -24,31 +24,33 @@ def _from_broker(raw: DataFrame) -> DataFrame:
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
 
 
-def read_event_stream(spark: SparkSession, folder: str | None = None, *, file_glob: str = "*.parquet",
+def read_event_stream(spark: SparkSession, path: str | None = None, *,
                       max_files_per_trigger: int | None = None, broker_options: dict | None = None,
                       topics: tuple[str, ...] = tuple(TOPICS.values())) -> DataFrame:
     """Streaming records of the event topics.
 
     With ``broker_options`` (for example ``kafka.bootstrap.servers``) the topics
     are subscribed from the earliest offset; otherwise parquet record files in
-    ``folder`` matching ``file_glob`` are read as they arrive.
+    ``path`` (one file, or a folder of them) are read as they arrive.
     """
     if broker_options is not None:
         raw = (spark.readStream.format("kafka").options(**broker_options)
                .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest").load())
         return _from_broker(raw)
-    reader = spark.readStream.schema(SCHEMAS["topic_records"]).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SCHEMAS["topic_records"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams from a folder or a pattern, not from one file; as a pattern the path may name either.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_events(spark: SparkSession, folder: str | None = None, *, file_glob: str = "topic_records.parquet",
+def read_events(spark: SparkSession, folder: str | None = None, *,
                 broker_options: dict | None = None,
                 topics: tuple[str, ...] = tuple(TOPICS.values())) -> DataFrame:
-    """All records of the event topics so far, as a batch."""
+    """All records of the event topics so far, as a batch; ``folder`` holds the table ``topic_records``."""
     if broker_options is not None:
         raw = (spark.read.format("kafka").options(**broker_options).option("subscribe", ",".join(topics))
                .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
         return _from_broker(raw)
-    return spark.read.schema(SCHEMAS["topic_records"]).option("pathGlobFilter", file_glob).parquet(folder)
+    return spark.read.schema(SCHEMAS["topic_records"]).parquet(f"{folder}/topic_records.parquet")

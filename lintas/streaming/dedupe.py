@@ -11,13 +11,12 @@ DEFAULT_DELAY = "24 hours"
 def dedupe_event_stream(decoded: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Drop repeats of a non-empty event id that arrive within ``delay`` of the first.
 
-    State is kept per id only until the watermark passes it, so memory is
-    bounded by the ids seen within the delay; records without an id all pass.
+    The delay counts from the moment an id is first read, not from the record's
+    own time, so a partition that lags by days loses nothing.  State is kept per
+    id for that delay only; records without an id all pass.
     """
     has_id = F.coalesce(F.col("event_id") != "", F.lit(False))
-    # Watermarks need a zoned timestamp; a uniform zone shift does not change which
-    # repeats fall within the delay.
-    with_id = (decoded.where(has_id).withColumn("arrived", F.col("record_ts").cast("timestamp"))
+    with_id = (decoded.where(has_id).withColumn("arrived", F.current_timestamp())
                .withWatermark("arrived", delay).dropDuplicatesWithinWatermark(["event_id"]))
     cols = ["topic", "partition", "offset", "event_id"]
     return with_id.select(*cols).unionByName(decoded.where(~has_id).select(*cols))

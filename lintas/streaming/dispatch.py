@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import couriers as C
 from ..operators import events
-from ..operators.ordering import with_global_position
+from ..operators.ordering import hour_number, with_global_position
 from ..sources.sinks import read_latest, write_batch, write_version
 
 
@@ -40,7 +40,8 @@ class StreamDispatcher:
                 F.xxhash64("topic", "partition", "offset").alias("request_id"), F.col("awb").alias("order_id"),
                 "pickup_zone", F.col("event_at").alias("requested_at"), "event_instant", "partition", "offset",
                 F.lit("dispatch").alias("kind")),
-            [F.col("event_instant"), F.col("partition"), F.col("offset")], "seq")
+            [F.col("event_instant"), F.col("partition"), F.col("offset")],
+            hour_number(F.col("event_instant")), "seq")
         snapshot = self.snapshot(before=batch_id)
         assigned = C.auto_dispatch(requests, snapshot).persist()
         write_batch(C.dispatch_rows(assigned), f"{self.root}/assignments", batch_id)

@@ -50,8 +50,12 @@ class IncrementalWarehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def latest(self, name: str) -> DataFrame | None:
-        return read_latest(self.spark, self.path(name))
+    def latest(self, name: str, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest written before batch ``before``: what a replayed batch starts from."""
+        return read_latest(self.spark, self.path(name), before=before)
+
+    def _write(self, name: str, frame: DataFrame, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(frame.schema).parquet(write_version(frame, self.path(name), batch_id))
 
     def log(self) -> DataFrame:
         return self.spark.read.parquet(self.path("event_log")).drop("batch_id")
@@ -84,10 +88,10 @@ class IncrementalWarehouse:
                                             F.min(F.struct("seq", "event_at")).getField("event_at").alias("o_at"),
                                             F.count(F.lit(1)).alias("o_n")))
         marked = warehouse.marked_events(written, self.couriers)
-        pending = self.latest("pending")
+        pending = self.latest("pending", batch_id)
         candidates = marked if pending is None else pending.unionByName(marked)
         touched = batch_orders.select("awb").unionByName(candidates.select("awb")).distinct()
-        state = self.latest("fold_state")
+        state = self.latest("fold_state", batch_id)
         old = (state.join(touched, "awb", "left_semi") if state is not None
                else self.spark.createDataFrame([], FOLD_STATE_SCHEMA))
         starts = old.join(batch_orders, "awb", "full_outer").select(
@@ -111,8 +115,8 @@ class IncrementalWarehouse:
             F.greatest("old_track", "last_track").alias("last_track"),
             F.greatest("old_delivery", "last_delivery").alias("last_delivery"))
         kept = None if state is None else state.join(touched, "awb", "left_anti")
-        write_version(merged if kept is None else kept.unionByName(merged), self.path("fold_state"), batch_id)
-        changed = self.latest("fold_state").join(touched, "awb", "left_semi")
+        written_state = self._write("fold_state", merged if kept is None else kept.unionByName(merged), batch_id)
+        changed = written_state.join(touched, "awb", "left_semi")
         packages = self.inbound.select(F.col("resi").alias("awb"), F.col("warehouse_id").alias("inbound_hub"))
         with_hub = (orders.join(packages, "awb", "left")
                     .withColumn("order_hub", F.coalesce("inbound_hub", F.lit(warehouse.DEFAULT_HUB)))
@@ -121,13 +125,12 @@ class IncrementalWarehouse:
         return fold, changed.select("awb")
 
     def _replace(self, name: str, fresh: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
-        previous = self.latest(name)
+        previous = self.latest(name, batch_id)
         merged = fresh if previous is None else previous.join(touched, "awb", "left_anti").unionByName(fresh)
-        write_version(merged, self.path(name), batch_id)
-        return self.latest(name)
+        return self._write(name, merged, batch_id)
 
     def _update_training(self, fold: DataFrame, touched: DataFrame, batch_id: int, written: DataFrame) -> None:
-        previous = self.latest("training")
+        previous = self.latest("training", batch_id)
         fresh = eta.eta_training_set(fold)
         changed = fresh.limit(1).count() > 0 or (
             previous is not None and previous.join(touched, "awb", "left_semi").limit(1).count() > 0)
@@ -143,7 +146,7 @@ class IncrementalWarehouse:
         return self.latest("model")
 
     def _update_facts(self, fold: DataFrame, touched: DataFrame, batch_id: int, written: DataFrame) -> None:
-        previous = self.latest("fact_shipment")
+        previous = self.latest("fact_shipment", batch_id)
         model = self.model()
         if model is None:
             model = self.spark.createDataFrame([], eta.MODEL_SCHEMA)
@@ -165,7 +168,7 @@ class IncrementalWarehouse:
 
     def _grow(self, name: str, fresh: DataFrame, keys: list[str], batch_id: int) -> None:
         """Insert-only dimension: rows of new natural keys are added, existing rows stay."""
-        old = self.latest(name)
+        old = self.latest(name, batch_id)
         merged = fresh if old is None else old.unionByName(fresh.join(old.select(*keys), keys, "left_anti"))
         write_version(merged.dropDuplicates(keys), self.path(name), batch_id)
 
@@ -173,14 +176,14 @@ class IncrementalWarehouse:
         """Keep each service's first and last matched order event, and the dimension they give."""
         events_now = warehouse.matched_order_event_rows(written, self.orders).select(
             "service_type", "seq", "has_insurance", "has_packing")
-        old = self.latest("service_state")
+        old = self.latest("service_state", batch_id)
         rows = events_now if old is None else old.unionByName(events_now)
         ends = rows.groupBy("service_type").agg(F.min(F.struct("seq", "has_insurance", "has_packing")).alias("a"),
                                                 F.max(F.struct("seq", "has_insurance", "has_packing")).alias("b"))
         state = ends.select("service_type", F.explode(F.array("a", "b")).alias("e")).select(
             "service_type", "e.seq", "e.has_insurance", "e.has_packing").dropDuplicates()
-        write_version(state, self.path("service_state"), batch_id)
-        write_version(warehouse.dim_service(self.latest("service_state")), self.path("dim_service"), batch_id)
+        stored = self._write("service_state", state, batch_id)
+        write_version(warehouse.dim_service(stored), self.path("dim_service"), batch_id)
 
     def dashboard(self) -> DataFrame | None:
         """Dashboard record of the latest committed fact version (what a 5-second poll would serve)."""

@@ -23,7 +23,7 @@ def test_fold_matches_sequential_replay(spark, which, hot_rows, request):
         spark.conf.set("lintas.skew.salts", "5")
     expected = replay(_read(base, "topic_records"), _read(base, "parcel_orders"),
                       _read(base, "couriers"), _read(base, "inbound_packages"))
-    w = W.Warehouse(spark, base)
+    w = W.Warehouse(spark, base, counts=True)
     fold_df = w.fold.select("awb", "order_status", "warehouse_id", "courier_id", "delivered_at", "notification_count")
     fold = fold_df.collect()
     if hot_rows:

@@ -78,3 +78,26 @@ def test_streams_survive_restart(spark, sf001, tmp_path, shuffled):
     assert board.notification_count == warehouse.fact_notification(events.event_log(full)).count()
     assert spark.read.parquet(str(work / "warehouse" / "event_log")).select(*key).distinct().count() == \
         events.event_log(full).select(*key).distinct().count()
+
+
+def test_replayed_batch_and_folder_table(spark, sf001, tmp_path):
+    """A batch that runs twice changes nothing, and a table may be a file or a folder of files."""
+    path = table_path(sf001, "topic_records")
+    folder = str(tmp_path / "topic_records.parquet")
+    spark.read.parquet(path).repartition(3).write.parquet(folder)
+    counts = []
+    for source in (path, folder):
+        work = tmp_path / f"scans-{len(counts)}"
+        start_scan_stream(read_event_stream(spark, source), str(work / "out"), str(work / "ck")).awaitTermination()
+        counts.append(spark.read.parquet(str(work / "out")).count())
+    assert counts[0] == counts[1] > 0
+
+    t = Tables(spark, sf001)
+    state = IncrementalWarehouse(spark, str(tmp_path / "wh"), t.parcel_orders, t.couriers, t.inbound_packages, t.warehouses)
+    halves = spark.read.parquet(path).randomSplit([0.5, 0.5], seed=3)
+    state.apply(halves[0], 0)
+    state.apply(halves[1], 1)
+    once = [state.latest(n).toPandas().sort_values("awb", ignore_index=True) for n in ("fact_shipment", "fold_state")]
+    state.apply(halves[1], 1)
+    for before, name in zip(once, ("fact_shipment", "fold_state")):
+        pd.testing.assert_frame_equal(before, state.latest(name).toPandas().sort_values("awb", ignore_index=True))

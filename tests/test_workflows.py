@@ -29,3 +29,23 @@ def test_booking_dispatch_inbound_and_notifications(spark, sf001, tmp_path):
     assert log.count() > 0
     assert spark.read.parquet(f"{root}/notes/outbox").select("channel").distinct().count() == 2
     assert spark.read.parquet(f"{root}/notes/rejected_counts").count() > 0
+
+
+def test_published_events_are_accepted_and_orders_announced_once(spark, sf001, tmp_path):
+    from lintas.operators import events, notifications
+
+    root = str(tmp_path)
+    for _ in range(2):
+        stored = workflows.book_and_announce(spark, sf001, f"{root}/orders", topic_folder=f"{root}/topics")
+    rows = workflows.dispatch_and_announce(spark, sf001, f"{root}/ops", 1, topic_folder=f"{root}/topics")
+    workflows.inbound_and_announce(spark, sf001, f"{root}/hub", 1, topic_folder=f"{root}/topics")
+    records = spark.read.parquet(f"{root}/topics").selectExpr(
+        "topic", "0 partition", "monotonically_increasing_id() offset", "key", "value",
+        "timestamp_ntz'2026-01-01' timestamp").cache()
+    assert records.where("topic like '%order'").count() == stored.count()
+    reasons = {r.reject_reason for r in notifications.validate_notification_events(records).select("reject_reason").distinct().collect()}
+    assert "malformed" not in reasons
+    log = events.event_log(records)
+    assigned = {(r.order_id, r.courier_id) for r in rows.where("outcome = 'assigned'").collect()}
+    assert {(r.awb, r.courier_id) for r in log.where("route = 'shipping'").collect()} == assigned
+    assert log.where("route = 'tracking'").select("location").distinct().count() > 1
