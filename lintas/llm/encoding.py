@@ -27,9 +27,10 @@ FILES = {
     "word_bpe_49k.json": re.compile(f"{WORD}|[^{SPACE}]+"),
 }
 # Texts are encoded in blocks of about this many bytes: the larger, the fewer distinct words to look up.
-BLOCK_BYTES = 16_000_000
-# What a Python worker remembers, about 200 bytes each: units with their ids, and words made of several units.
-UNITS, WORDS = 1_500_000, 600_000
+BLOCK_BYTES = 12_000_000
+# What a Python worker remembers, about 200 bytes each: units with their ids, in two generations of this size, and
+# words made of several units.
+UNITS, WORDS = 500_000, 250_000
 
 
 class Encoder:
@@ -48,11 +49,12 @@ class Encoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids need more than 16 bits")
         self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _learn(self, units: list[str]) -> None:
         if len(self.units) + len(units) > UNITS:
-            self.units.clear()
+            self.older, self.units = self.units, {}
         simple = [u for u in units if u.isascii() and u.lstrip(" ").isalpha() and (self.spaced or u.islower())]
         others = list(set(units).difference(simple))
         for tokenizer, some in ((self.plain, simple), (self.tokenizer, others)):
@@ -67,10 +69,14 @@ class Encoder:
         parts = {}
         for i in [i for i, c in enumerate(codes) if c is None]:
             codes[i] = self.words.get(words[i])
-            if codes[i] is None:
+            if codes[i] is None and words[i] in self.older:
+                codes[i] = self.units[words[i]] = self.older[words[i]]
+            elif codes[i] is None:
                 parts[i] = self.pattern.findall(words[i])
         needed = set(chain.from_iterable(parts.values()))
-        found = {u: self.units[u] for u in needed & self.units.keys()}
+        found = {u: self.older[u] for u in needed & self.older.keys()}
+        self.units.update(found)
+        found |= {u: self.units[u] for u in needed & self.units.keys()}
         self._learn(list(needed - found.keys()))
         if len(self.words) + len(parts) > WORDS:
             self.words.clear()
