@@ -241,7 +241,8 @@ def replay_dead_letters(letters: DataFrame, decoded: DataFrame, orders: DataFram
     attempts reach the limit.
     """
     keys = ["topic", "partition", "offset"]
-    again = _classify(decoded.join(letters.select(*keys).distinct(), keys, "left_semi"), orders, couriers) \
+    # All records are classified, since a letter's order event may have been applied and have no letter.
+    again = _classify(decoded, orders, couriers).join(letters, keys, "left_semi") \
         .select(*keys, F.col("reason").alias("new_reason")).distinct()
     joined = letters.join(again, keys, "left")
     attempts = F.col("attempts") + F.lit(1)

@@ -10,17 +10,22 @@ A failed publish never undoes the write before it.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import booking, couriers, hubs, notifications
+from . import operations_jobs, warehouse_jobs
+from ..operators import booking, couriers, events, hubs, notifications, tracking
 from ..operators.events import TOPICS
-from ..sources.sinks import append_table, publish_events, read_latest, table_exists, write_version
+from ..sources.sinks import (append_table, publish_events, read_latest, table_exists, upsert, write_batch,
+                             write_version)
 from ..sources.tables import Tables
 
 # The user that events of hub scans are addressed to.
 INBOUND_EVENT_USER = "hub-notifier"
+# Fact columns that dispatch events own; a reload of the orders leaves them alone.
+DISPATCH_MEASURES = {"courier_id", "driver_earnings", "driver_rating"}
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +40,18 @@ def _publish(events: DataFrame, topic: str, folder: str | None, broker_options:
 
 
 def book_and_announce(spark: SparkSession, base_dir: str, orders_path: str, topic_folder: str | None = None,
-                      broker_options: dict | None = None) -> DataFrame:
-    """Book every request, append the orders not stored yet, then publish one order.created event for each of them."""
-    booked = booking.book_orders(Tables(spark, base_dir).order_requests)
+                      broker_options: dict | None = None, messages_path: str | None = None) -> DataFrame:
+    """Book every request, append the orders not stored yet, then publish one order.created event for each of them.
+
+    With ``messages_path`` the push notifications that these orders cause are logged there.
+    """
+    booked = booking.book_orders(Tables(spark, base_dir).order_requests, keep_request_id=True)
     if table_exists(spark, orders_path):
         booked = booked.join(spark.read.parquet(orders_path).select("awb"), "awb", "left_anti").select(*booked.columns)
-    append_table(booked, orders_path)
+    append_table(booked.drop("request_id"), orders_path)
     _publish(booking.order_events(booked), TOPICS["order"], topic_folder, broker_options)
+    if messages_path:
+        append_table(booking.booking_notifications(booked).where("reject_reason IS NULL"), messages_path)
     return spark.read.parquet(orders_path)
 
 
@@ -86,3 +96,72 @@ def log_notifications(spark: SparkSession, base_dir: str, root: str) -> DataFram
         .withColumnRenamed("reject_reason", "reason").withColumnRenamed("count", "messages"))
     append_table(rejected, f"{root}/rejected_counts")
     return spark.read.parquet(f"{root}/log")
+
+
+def refresh_shipments(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:
+    """Insert new waybills into the shipment fact; of known ones overwrite only what their orders say."""
+    loaded = warehouse_jobs.load_shipments(spark, base_dir)
+    fact = read_latest(spark, f"{root}/shipments", before=version)
+    if fact is not None:
+        loaded = upsert(fact, loaded, ["awb"], [c for c in loaded.columns if c not in DISPATCH_MEASURES])
+    return spark.read.parquet(write_version(loaded, f"{root}/shipments", version))
+
+
+def update_couriers(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:
+    """Apply registrations and status changes to the latest courier snapshot and write the next one."""
+    t = Tables(spark, base_dir)
+    snapshot = read_latest(spark, f"{root}/couriers", before=version)
+    updated = couriers.courier_snapshot(t.couriers if snapshot is None else snapshot, t.courier_requests)
+    return spark.read.parquet(write_version(updated, f"{root}/couriers", version))
+
+
+def record_scans(spark: SparkSession, base_dir: str, root: str, batch: int) -> DataFrame:
+    """Append the valid scans to the scan log and the number of rejected ones to its own table.
+
+    A batch that runs again replaces its rows.
+    """
+    scans = Tables(spark, base_dir).tracking_logs
+    write_batch(tracking.ingest_scans(scans), f"{root}/scans", batch)
+    write_batch(tracking.rejected_scans(scans).agg(F.count(F.lit(1)).alias("scans")), f"{root}/rejected_scans", batch)
+    return spark.read.parquet(f"{root}/scans")
+
+
+def _insert(spark: SparkSession, rows: DataFrame, path: str, batch: int, keys: list[str]) -> DataFrame:
+    """Store the rows whose keys no earlier batch has stored, and return the table."""
+    if table_exists(spark, path):
+        earlier = spark.read.parquet(path).where(F.col("batch_id") < batch)
+        rows = rows.join(earlier, reduce(lambda a, b: a & b, [rows[k].eqNullSafe(earlier[k]) for k in keys]), "left_anti")
+    write_batch(rows, path, batch)
+    return spark.read.parquet(path)
+
+
+def store_manifests(spark: SparkSession, base_dir: str, root: str, batch: int) -> tuple[DataFrame, DataFrame]:
+    """Insert new manifests, and the waybills accepted onto manifests, into their tables."""
+    added = operations_jobs.load_manifests(spark, base_dir).where("outcome = 'added'").select("manifest_id", "resi")
+    return (_insert(spark, operations_jobs.create_manifests(spark, base_dir), f"{root}/manifests", batch, ["manifest_id"]),
+            _insert(spark, added, f"{root}/manifest_packages", batch, ["manifest_id", "resi"]))
+
+
+def save_eta_model(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame | None:
+    """Fit the delivery-time model and save it as a new version; with too few deliveries the last one stays."""
+    model = warehouse_jobs.fit_eta_model(spark, base_dir)
+    fitted = model.head()
+    if fitted:
+        write_version(spark.createDataFrame([fitted], model.schema), f"{root}/eta_models", version)
+    return read_latest(spark, f"{root}/eta_models")
+
+
+def store_dead_letters(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:
+    """Replay the letters still open, add those of records that have none yet, and write the next version.
+
+    ``state`` is ``retry`` while a letter is open, then ``resolved`` or ``abandoned``.
+    """
+    t = Tables(spark, base_dir)
+    letters = operations_jobs.dead_letters(spark, base_dir).withColumn("state", F.lit("retry"))
+    stored = read_latest(spark, f"{root}/dead_letters", before=version)
+    if stored is not None:
+        replayed = events.replay_dead_letters(stored.where("state = 'retry'").drop("state"),
+                                              events.decode_events(t.topic_records), t.parcel_orders, t.couriers)
+        new = letters.join(stored, ["topic", "partition", "offset"], "left_anti")
+        letters = stored.where("state <> 'retry'").unionByName(replayed).unionByName(new)
+    return spark.read.parquet(write_version(letters, f"{root}/dead_letters", version))

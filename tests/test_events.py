@@ -95,12 +95,18 @@ def test_dead_letter_reasons(spark):
                                    "metadata": {"courier_id": "C1"}}, T0),
         record("tracking", 0, 6, {"resi_id": "A", "timestamp": "2025-03-01T09:00:00Z"}, T0),
         record("tracking", 0, 7, {"resi_id": "A", "timestamp": "2025-03-01T07:59:59Z"}, T0),
+        record("shipping", 0, 8, {"awb": "A", "occurred_at": "2025-03-01T09:00:00Z",
+                                   "metadata": {"courier_id": "C2"}}, T0),
     ]
     decoded = events.decode_events(frame(spark, "topic_records", recs))
     got = {r.offset: (r.reason, r.attempts) for r in events.dead_letters(decoded, orders, couriers).collect()}
     assert got == {1: ("malformed", 1), 2: ("no_waybill", 1), 3: ("unknown_order", 1), 4: ("unknown_courier", 1),
-                   5: ("before_order", 1), 7: ("before_order", 1)}
+                   5: ("before_order", 1), 7: ("before_order", 1), 8: ("unknown_courier", 1)}
     letters = events.dead_letters(decoded, orders, couriers)
     fixed_orders = spark.createDataFrame([("A",), ("Z",)], "awb string")
     replay = {r.offset: r.state for r in events.replay_dead_letters(letters, decoded, fixed_orders, couriers).collect()}
     assert replay[3] == "resolved" and replay[1] == "retry" and replay[4] == "retry"
+    # The order event that a late courier's event belongs to was applied, so it has no letter itself.
+    more_couriers = spark.createDataFrame([("C1",), ("C2",)], "id string")
+    replay = {r.offset: r.state for r in events.replay_dead_letters(letters, decoded, orders, more_couriers).collect()}
+    assert replay[8] == "resolved" and replay[5] == "retry"
