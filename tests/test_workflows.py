@@ -36,7 +36,9 @@ def test_published_events_are_accepted_and_orders_announced_once(spark, sf001, t
 
     root = str(tmp_path)
     for _ in range(2):
-        stored = workflows.book_and_announce(spark, sf001, f"{root}/orders", topic_folder=f"{root}/topics")
+        stored = workflows.book_and_announce(spark, sf001, f"{root}/orders", topic_folder=f"{root}/topics",
+                                             messages_path=f"{root}/messages")
+    assert spark.read.parquet(f"{root}/messages").count() == stored.where("sender_email <> ''").count() > 0
     rows = workflows.dispatch_and_announce(spark, sf001, f"{root}/ops", 1, topic_folder=f"{root}/topics")
     workflows.inbound_and_announce(spark, sf001, f"{root}/hub", 1, topic_folder=f"{root}/topics")
     records = spark.read.parquet(f"{root}/topics").selectExpr(
