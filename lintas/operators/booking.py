@@ -167,8 +167,8 @@ def booking_notifications(booked: DataFrame) -> DataFrame:
 _ETA_AMOUNT = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s+(\S+)"
 
 
-def promised_times(orders: DataFrame) -> DataFrame:
-    """Promised delivery time from the ETA text: a timestamp, ``<n> <unit>``, else one day."""
+def promised_time() -> Column:
+    """Promised delivery time of an order from its ETA text: a timestamp, ``<n> <unit>``, else one day."""
     eta = F.col("eta")
     cleaned = F.lower(F.trim(eta))
     amount = F.regexp_extract(cleaned, _ETA_AMOUNT, 1).try_cast("double")
@@ -179,11 +179,26 @@ def promised_times(orders: DataFrame) -> DataFrame:
     as_time = eta.try_cast("timestamp_ntz")
     added = F.timestamp_add("MICROSECOND", F.round(micros).cast("long"), F.col("created_at"))
     one_day = F.timestamp_add("DAY", F.lit(1), F.col("created_at"))
-    promised = (F.when(eta.isNull() | (eta == ""), F.lit(None))
-                .when(as_time.isNotNull(), as_time)
-                .when(amount.isNotNull() & micros.isNotNull(), added)
-                .otherwise(one_day))
-    return orders.select("awb", promised.alias("promised_at"))
+    return (F.when(eta.isNull() | (eta == ""), F.lit(None))
+            .when(as_time.isNotNull(), as_time)
+            .when(amount.isNotNull() & micros.isNotNull(), added)
+            .otherwise(one_day))
+
+
+def promised_times(orders: DataFrame) -> DataFrame:
+    """Promised delivery time of each order."""
+    return orders.select("awb", promised_time().alias("promised_at"))
+
+
+def tariff_audit(orders: DataFrame) -> DataFrame:
+    """Charged against expected tariffs per month and service, every stored order priced anew by the tariff rules."""
+    paid = orders.withColumns({"charged": F.col("tarif_total"), "recipient_city": F.coalesce("recipient_city", F.lit(""))})
+    short = F.col("tarif_total") - F.col("charged")
+    return priced(paid).groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month_num"),
+                                "service_type").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("charged").alias("charged"), F.sum("tarif_total").alias("expected"),
+        F.sum(F.greatest(short, F.lit(0.0))).alias("undercharged"),
+        F.sum(F.greatest(-short, F.lit(0.0))).alias("overcharged"))
 
 
 ORDER_SUMMARY = ["awb", "tarif_total", "distance", "eta", "status", "created_at"]

@@ -8,10 +8,10 @@ a zone with the k-th available courier of that zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import with_group_position
+from .ordering import hour_number, with_group_position
 
 AVAILABLE, ON_DUTY = "AVAILABLE", "ON_DUTY"
 ASSIGNED, PICKED_UP = "ASSIGNED", "PICKED_UP"
@@ -23,6 +23,8 @@ ROUTE_TEMPLATE = "Pick up in zone {zone}"
 DISPATCH_EVENT_USER = "dispatch-notifier"
 # Requests are numbered per zone in stretches of this many log positions.
 QUEUE_BUCKET = 100_000
+# A position in the request log before all requests.
+BEFORE_ALL_REQUESTS = -(1 << 62)
 PROFILE = ["name", "phone_number", "zone", "status", "vehicle_type"]
 COURIER_COLUMNS = ["id", *PROFILE]
 
@@ -81,6 +83,84 @@ def courier_snapshot(couriers: DataFrame, requests: DataFrame) -> DataFrame:
     return state.select("id", *profile, status.alias("status"), vehicle.alias("vehicle_type"))
 
 
+def courier_states(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """The profile of each courier after every request that takes effect, and at the start (``version`` is set there).
+
+    Columns: id, seq, requested_at, version, state.  A status change of a courier that does not exist yet is ignored.
+    """
+    profile = F.struct("name", "phone_number", "zone", "vehicle_type")
+    start = current.select("id", F.lit(BEFORE_ALL_REQUESTS).alias("seq"), F.col("valid_from").alias("requested_at"),
+                           "version", "status", profile.alias("profile"))
+    register = F.col("kind") == "register"
+    steps = requests.where("courier_id <> '' AND kind IN ('register', 'status')").select(
+        F.col("courier_id").alias("id"), "seq", "requested_at", F.lit(None).cast("int").alias("version"),
+        F.when(register, _registration_status()).otherwise(F.col("status")).alias("status"),
+        F.when(register, profile).alias("profile")).distinct()
+    known = F.last("profile", ignorenulls=True).over(Window.partitionBy("id").orderBy("seq"))
+    return start.unionByName(steps).withColumn("profile", known).where("profile IS NOT NULL").select(
+        "id", "seq", "requested_at", "version",
+        F.struct("profile.name", "profile.phone_number", "profile.zone", "status", "profile.vehicle_type").alias("state"))
+
+
+def courier_history(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """Versions of every courier after ``requests``: new ones are added and those that they replace are closed.
+
+    ``history`` has the columns of the result; :func:`first_versions` makes one from a courier snapshot.  A request
+    that changes nothing starts no version.  Consecutive slices of the log give the same rows as the whole log.
+    """
+    of_courier = Window.partitionBy("id").orderBy("seq")
+    steps = courier_states(history.where("valid_to IS NULL"), requests).withColumn("before", F.lag("state").over(of_courier))
+    versions = steps.where("before IS NULL OR NOT state <=> before")
+    earlier = F.coalesce(F.max("version").over(of_courier) - 1, F.lit(0))
+    added = versions.select(
+        "id", (F.row_number().over(of_courier) + earlier).alias("version"), *[F.col(f"state.{c}").alias(c) for c in PROFILE],
+        F.col("requested_at").alias("valid_from"), F.lead("requested_at").over(of_courier).alias("valid_to"))
+    return history.where("valid_to IS NOT NULL").unionByName(added)
+
+
+def first_versions(couriers: DataFrame) -> DataFrame:
+    """The history that starts with a courier snapshot: version 1 of each, valid since ever."""
+    never = F.lit(None).cast("timestamp_ntz")
+    return couriers.select("id", F.lit(1).alias("version"), *PROFILE, never.alias("valid_from"), never.alias("valid_to"))
+
+
+def courier_utilization(couriers: DataFrame, requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Per courier: hours on duty, the part of them spent carrying parcels, and their ratio.
+
+    A parcel is carried from a dispatch to the delivery that directly follows it; parcels carried at once
+    count once.
+    """
+    end = F.lit(requests.agg(F.max("requested_at")).first()[0]).cast("timestamp_ntz")
+    on_duty = F.col("state.status").eqNullSafe(ON_DUTY).alias("on")
+    duty = courier_states(first_versions(couriers), requests).where("version IS NULL").select(
+        "id", F.col("requested_at").alias("at"), F.struct("seq", on_duty).alias("duty"))
+    pickup = F.col("courier_id").isNotNull()
+    stops = (log.where((F.col("route") == "shipping") & pickup
+                       | (F.col("route") == "tracking") & (F.upper("status") == "DELIVERED"))
+             .select("awb", "seq", "courier_id", hour_number(F.col("seq.instant")).alias("hour")).distinct())
+    # Of dispatches in a row only the last counts, and of deliveries the first.  The others of each hour go before a
+    # waybill's stops meet in one task.
+    in_hour, of_waybill = Window.partitionBy("awb", "hour").orderBy("seq"), Window.partitionBy("awb").orderBy("seq")
+    stops = stops.withColumns({"next": F.lead(pickup).over(in_hour), "previous": F.lag(pickup).over(in_hour)}).where(
+        F.when(pickup, ~F.coalesce("next", F.lit(False))).otherwise(F.coalesce("previous", F.lit(True))))
+    carried = stops.withColumn("pickup", F.lag(F.struct("courier_id", "seq.instant")).over(of_waybill)).where(
+        "courier_id IS NULL AND pickup.courier_id IS NOT NULL")
+    loads = carried.select(F.col("pickup.courier_id").alias("id"), F.inline(F.array(
+        F.struct(F.col("pickup.instant").alias("at"), F.lit(1).alias("load")),
+        F.struct(F.col("seq.instant").alias("at"), F.lit(-1).alias("load")))))
+    times = duty.unionByName(loads, allowMissingColumns=True).groupBy("id", "at").agg(
+        F.max("duty").alias("duty"), F.coalesce(F.sum("load"), F.lit(0)).alias("load"))
+    of_courier = Window.partitionBy("id").orderBy("at")
+    spans = times.select("id", F.last("duty", ignorenulls=True).over(of_courier).getField("on").alias("on"),
+                         F.sum("load").over(of_courier).alias("load"), F.timestamp_diff(
+        "MICROSECOND", F.col("at"), F.least(F.lead("at").over(of_courier), end)).alias("length")).where("on AND length > 0")
+    return (spans.groupBy(F.col("id").alias("courier_id"))
+            .agg(F.sum("length").alias("duty"), F.sum(F.when(F.col("load") > 0, F.col("length")).otherwise(0)).alias("carrying"))
+            .select("courier_id", (F.col("duty") / F.lit(3.6e9)).alias("on_duty_hours"),
+                    (F.col("carrying") / F.lit(3.6e9)).alias("carrying_hours"),
+                    (F.col("carrying") / F.col("duty")).alias("utilization")))
+
+
 def latest_courier_locations(requests: DataFrame) -> DataFrame:
     """Last GPS fix per courier id (ids unchecked), stamped with the server time."""
     last = (requests.where(F.col("kind") == "location")

@@ -253,6 +253,43 @@ def replay_dead_letters(letters: DataFrame, decoded: DataFrame, orders: DataFram
                          .alias("attempts"), state.alias("state"))
 
 
+# Pauses between a record's timestamp and each of its tries.
+RETRY_PAUSES = (0, 1, 3, 7, 15)
+
+
+def event_retries(records: DataFrame, orders: DataFrame, couriers: DataFrame, courier_requests: DataFrame,
+                  pause_seconds: int = 3600, hot: DataFrame | None = None) -> DataFrame:
+    """Records whose first try fails, with the try that settles them: ``applied``, or ``dead`` after the last.
+
+    A record can be applied once its waybill is booked and announced on the order topic and, for dispatches, its
+    courier is registered.  ``hot`` (column ``awb``) names waybills whose records are spread over several tasks.
+    """
+    decoded = decode_events(records, lean=True).withColumn("route", topic_route(F.col("topic")))
+    # A record without a waybill or courier gets a key of its own, which matches nothing and gathers nowhere.
+    own = F.concat_ws(":", F.lit("\u0000"), "topic", "partition", "offset")
+    waybill = F.when(~F.col("malformed") & F.col("route").isNotNull(), _waybill(F.col("route")))
+    rows = decoded.select("topic", "partition", "offset", "record_ts", "route", F.coalesce(waybill, own).alias("awb"),
+                          F.coalesce(blank_to_null(_lean_meta("courier_id")), own).alias("courier_id"))
+    announced = (rows.where("route = 'order'").groupBy("awb").agg(F.min("record_ts").alias("announced_at"))
+                 .join(orders.select("awb"), "awb", "left_semi"))
+    always = F.lit("0001-01-01").cast("timestamp_ntz")
+    registered = couriers.select(F.col("id").alias("courier_id"), always.alias("at")).unionByName(
+        courier_requests.where("kind = 'register'").select("courier_id", F.col("requested_at").alias("at"))).groupBy(
+        "courier_id").agg(F.min("at").alias("registered_at"))
+    known = salted_join(rows, announced, "awb", hot, [F.col("partition"), F.col("offset")], "left")
+    shipping = known.where("route = 'shipping'").join(registered, "courier_id", "left")
+    others = known.where("NOT route <=> 'shipping'").withColumn("registered_at", always)
+    ready = F.when(F.col("announced_at").isNotNull() & F.col("registered_at").isNotNull(),
+                   F.greatest("announced_at", "registered_at"))
+    tries = [F.timestamp_add("SECOND", F.lit(n * pause_seconds), F.col("record_ts")) for n in RETRY_PAUSES]
+    settled = F.coalesce(*[F.when(at >= F.col("ready"), F.struct(F.lit("applied").alias("outcome"), F.lit(n).alias(
+        "attempts"), at.alias("settled_at"))) for n, at in enumerate(tries, 1)],
+        F.struct(F.lit("dead").alias("outcome"), F.lit(len(tries)).alias("attempts"), tries[-1].alias("settled_at")))
+    return (shipping.unionByName(others).withColumn("ready", ready).withColumn("s", settled)
+            .where("NOT (s.outcome = 'applied' AND s.attempts = 1)")
+            .select("topic", "partition", "offset", "s.outcome", "s.attempts", "s.settled_at"))
+
+
 BUSIEST_WAYBILLS = 20
 
 

@@ -156,6 +156,21 @@ def notification_log(msgs: DataFrame, outcomes: DataFrame) -> DataFrame:
                        F.when(has, F.col("attempted_at")).otherwise(F.col("sent_at")).alias("created_at"))
 
 
+def notification_resends(msgs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Messages with provider receipts of which none is a success: attempts so far, the last one and its error."""
+    receipts = outcomes.select("message_ref", "channel", "success", "error", "attempted_at").distinct()
+    # One row per time first, so that the error of the last attempt is the first by code point among equals.
+    failed = (receipts.groupBy("message_ref", "attempted_at")
+              .agg(F.count(F.lit(1)).alias("n"), F.max("success").alias("sent"), F.min("error").alias("error"))
+              .groupBy("message_ref")
+              .agg(F.sum("n").alias("attempts"), F.max("sent").alias("sent"),
+                   F.max(F.struct("attempted_at", "error")).alias("last"))
+              .where(~F.col("sent")))
+    return (routable(msgs).select("message_ref", "user_id", "awb", "channel").distinct().join(failed, "message_ref")
+            .select("message_ref", "user_id", "awb", "channel", "attempts",
+                    F.col("last.attempted_at").alias("last_attempt_at"), F.col("last.error").alias("last_error")))
+
+
 def recent_notifications(log: DataFrame, n: int = RECENT_NOTIFICATIONS) -> DataFrame:
     ranked = top_n(log, [F.col("created_at").desc_nulls_last(), F.col("message_ref").asc(),
                          F.col("success").asc()], n)

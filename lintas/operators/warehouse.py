@@ -27,6 +27,7 @@ from ..functions.locations import LEVELS, normalized_location
 from ..functions.rating import volumetric_weight
 from ..functions.text import chain_when, stable_key
 from ..functions.timefmt import date_key, hours_between
+from .booking import promised_time
 from .skew import salted_join
 
 DEC = "decimal(18,4)"
@@ -194,7 +195,7 @@ def shipment_state(log: DataFrame, orders: DataFrame, couriers: DataFrame, inbou
     event order is later, so everything but the notification count comes out of a single aggregation.
 
     Columns: the order's columns, start, started_at, order_hub, order_events, order_status, warehouse_id,
-    courier_id, vehicle_type, driver_earnings, driver_rating, delivered_at, actual_duration_hours.
+    courier_id, vehicle_type, driver_earnings, driver_rating, delivered_at, actual_duration_hours, last_event_at.
     """
     is_order, is_track = F.col("route") == "order", F.col("route") == "tracking"
     dispatch = (F.col("route") == "shipping") & F.coalesce(F.col("known_courier"), F.lit(False))
@@ -204,10 +205,11 @@ def shipment_state(log: DataFrame, orders: DataFrame, couriers: DataFrame, inbou
     folded = marked_events(log, couriers, ("order", "shipping", "tracking")).groupBy("awb").agg(
         F.min(F.when(is_order, F.struct("seq", "event_at"))).alias("first_order"),
         F.max(F.when(is_order, F.col("seq"))).alias("last_order"), F.count_if(is_order).alias("order_events"),
+        F.max("seq.instant").alias("last_event_at"),
         *[F.max(F.when(rule, F.struct(*fields))).alias(name) for name, (rule, fields) in last.items()])
     started = folded.where("first_order is not null").select(
         "awb", F.col("first_order.seq").alias("start"), F.col("first_order.event_at").alias("started_at"), "last_order",
-        "order_events", *[F.when(F.col(f"{n}.seq") > F.col("first_order.seq"), F.col(n)).alias(n) for n in last])
+        "order_events", "last_event_at", *[F.when(F.col(f"{n}.seq") > F.col("first_order.seq"), F.col(n)).alias(n) for n in last])
     return fold_columns(started.join(_orders_with_hub(orders, inbound), "awb", "inner"), orders.columns)
 
 
@@ -247,6 +249,7 @@ def fold_columns(folded: DataFrame, order_columns: list[str]) -> DataFrame:
         hours_between(delivered_at, F.col("created_at")).alias("actual_duration_hours"),
         *([F.coalesce(F.col("notification_count"), F.lit(0)).cast("int").alias("notification_count")]
           if "notification_count" in folded.columns else []),
+        *(["last_event_at"] if "last_event_at" in folded.columns else []),
     )
 
 
@@ -254,6 +257,14 @@ def shipment_status_fold(fold: DataFrame) -> DataFrame:
     return fold.select("awb", "order_status", "warehouse_id", "courier_id")
 
 
+def open_shipments(fold: DataFrame, now: Column) -> DataFrame:
+    """Shipments not delivered by ``now``: where each is, how long it has been idle and whether it is overdue."""
+    return fold.where("delivered_at IS NULL").select(
+        "awb", "order_status", "warehouse_id", "courier_id", "last_event_at",
+        hours_between(now, F.col("last_event_at")).alias("idle_hours"),
+        F.coalesce(promised_time() < now, F.lit(False)).alias("overdue"))
+
+
 def load_shipments(fold: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
     """Fact rows as loaded from order events alone (courier N/A, no driver pay yet)."""
     rows = fold.select(

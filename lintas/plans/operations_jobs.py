@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import booking, couriers, events, hubs, notifications, skew, tracking
+from ..operators import booking, couriers, events, hubs, notifications, reconciliation, skew, tracking
 from ..sources.tables import Tables
 
 
@@ -73,6 +73,10 @@ def lookup_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return booking.lookup_orders(t.parcel_orders, t.dispatch_requests.select(F.col("order_id").alias("awb")))
 
 
+def tariff_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return booking.tariff_audit(Tables(spark, base_dir).parcel_orders)
+
+
 # ---------------------------------------------------------------- couriers and dispatch
 
 def register_couriers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,6 +94,16 @@ def courier_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.courier_snapshot(t.couriers, t.courier_requests)
 
 
+def courier_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return couriers.courier_history(couriers.first_versions(t.couriers), t.courier_requests)
+
+
+def courier_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return couriers.courier_utilization(t.couriers, t.courier_requests, events.event_log(t.topic_records))
+
+
 def latest_courier_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.latest_courier_locations(Tables(spark, base_dir).courier_requests)
 
@@ -164,6 +178,15 @@ def manifest_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return hubs.manifest_loads(t.hub_requests, t.inbound_packages)
 
 
+def linehaul_lanes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return hubs.linehaul_lanes(t.hub_requests, t.inbound_packages)
+
+
+def hub_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hubs.hub_dwell_times(events.event_log(Tables(spark, base_dir).topic_records))
+
+
 def lookup_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return hubs.lookup_package_status(t.inbound_packages, t.hub_requests.select("resi"))
@@ -211,6 +234,24 @@ def recent_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return notifications.recent_notifications(_log(Tables(spark, base_dir)))
 
 
+def notification_resends(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return notifications.notification_resends(notifications.messages(_rendered(t), t.direct_messages), t.send_outcomes)
+
+
+def event_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    hot = skew.hot_keys_if_any(t.topic_records.select(F.col("key").alias("awb")), "awb")
+    return events.event_retries(t.topic_records, t.parcel_orders, t.couriers, t.courier_requests, hot=hot)
+
+
+def service_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Waybills on which the services disagree, one row per gap."""
+    t = Tables(spark, base_dir)
+    return reconciliation.service_gaps(t.parcel_orders, t.dispatch_requests, t.inbound_packages, t.hub_requests,
+                                       t.tracking_logs, events.event_log(t.topic_records))
+
+
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     hot = skew.hot_keys_if_any(t.topic_records.select(F.col("key").alias("awb")), "awb")

@@ -97,6 +97,13 @@ def shipment_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return Warehouse(spark, base_dir, materialize=True, counts=True).fact(with_predictions=True)
 
 
+def open_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments not delivered yet, as of the newest broker record."""
+    w = Warehouse(spark, base_dir)
+    now = w.t.topic_records.agg(F.max("timestamp")).first()[0]
+    return warehouse.open_shipments(w.fold, F.lit(now).cast("timestamp_ntz"))
+
+
 def enrich_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Warehouse(spark, base_dir)
     return warehouse.enrich_order_events(w.log, w.t.parcel_orders)

@@ -115,6 +115,20 @@ def update_couriers(spark: SparkSession, base_dir: str, root: str, version: int)
     return spark.read.parquet(write_version(updated, f"{root}/couriers", version))
 
 
+def update_courier_history(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:
+    """Add the versions that requests since the last run start to the courier history, and close those they replace."""
+    t = Tables(spark, base_dir)
+    history = read_latest(spark, f"{root}/courier_history", before=version)
+    requests, applied = t.courier_requests, read_latest(spark, f"{root}/courier_history_position", before=version)
+    if history is not None and applied is not None:
+        requests = requests.where(F.col("seq") > F.lit(applied.first()["seq"]))
+    updated = couriers.courier_history(couriers.first_versions(t.couriers) if history is None else history, requests)
+    path = write_version(updated, f"{root}/courier_history", version)
+    write_version(t.courier_requests.agg(F.coalesce(F.max("seq"), F.lit(couriers.BEFORE_ALL_REQUESTS)).alias("seq")),
+                  f"{root}/courier_history_position", version)
+    return spark.read.parquet(path)
+
+
 def record_scans(spark: SparkSession, base_dir: str, root: str, batch: int) -> DataFrame:
     """Append the valid scans to the scan log and the number of rejected ones to its own table.
 
@@ -165,3 +179,14 @@ def store_dead_letters(spark: SparkSession, base_dir: str, root: str, version: i
         new = letters.join(stored, ["topic", "partition", "offset"], "left_anti")
         letters = stored.where("state <> 'retry'").unionByName(replayed).unionByName(new)
     return spark.read.parquet(write_version(letters, f"{root}/dead_letters", version))
+
+
+def store_exhausted_events(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:
+    """Keep events that no retry could apply as open dead letters, which :func:`store_dead_letters` replays later."""
+    dead = operations_jobs.event_retries(spark, base_dir).where("outcome = 'dead'").select(
+        "topic", "partition", "offset", F.lit("retries_exhausted").alias("reason"), F.lit(1).alias("attempts"),
+        F.lit("retry").alias("state")).distinct()
+    stored = read_latest(spark, f"{root}/dead_letters", before=version)
+    if stored is not None:
+        dead = stored.unionByName(dead.join(stored, ["topic", "partition", "offset"], "left_anti"))
+    return spark.read.parquet(write_version(dead, f"{root}/dead_letters", version))

@@ -94,3 +94,17 @@ def test_dead_letters_are_retried_and_given_up(spark, sf001, tmp_path):
     total = sum(runs[0].values())
     assert total and runs[0] == {("retry", 1): total} and runs[1] == {("retry", 2): total}
     assert runs[4] == runs[5] == {("abandoned", 5): total}
+
+
+def test_courier_history_and_exhausted_events_are_stored_once(spark, sf001, tmp_path):
+    from lintas.plans import operations_jobs
+
+    root = str(tmp_path)
+    first, second = (workflows.update_courier_history(spark, sf001, root, v) for v in (1, 2))
+    whole = set(map(tuple, operations_jobs.courier_history(spark, sf001).collect()))
+    assert set(map(tuple, first.collect())) == set(map(tuple, second.collect())) == whole
+
+    letters = [workflows.store_exhausted_events(spark, sf001, root, v).count() for v in (1, 2)]
+    assert letters[0] == letters[1] > 0
+    replayed = workflows.store_dead_letters(spark, sf001, root, 3)
+    assert replayed.where("reason = 'retries_exhausted' AND state = 'retry'").count() == 0
