@@ -5,7 +5,10 @@ model of characters: the estimate after a context of n characters is smoothed wi
 no rule fits is judged by the difference of its log-likelihoods per character, against a threshold calibrated on
 examples kept apart.
 
-Counts are held in hashed tables of fixed size, so a model stays small however many URLs it is learned from.
+Counts are exact and stay in Spark tables that grow with the URLs.  The longest context with its character is one
+sequence of ``ORDERS`` bytes, whose ends are the shorter ones, so each sequence has one gain: the log-likelihood of
+its last character as part of an accepted URL, less that as part of a rejected one.  URLs are scored in blocks; a
+block gets the gains of its distinct sequences, so a sequence that all URLs share is joined once per block.
 """
 
 from __future__ import annotations
@@ -14,15 +17,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .common import held_out
+from .common import Stored, held_out
 
 ALLOW, BLOCK = "allow", "block"
 ORDERS = 5  # contexts of 0 to 4 characters
-SLOTS = 1 << 16
 SMOOTHING = 2.0
+BLOCK_BITS = 12  # URLs are scored in blocks of at most 2 ** BLOCK_BITS
 BINS, REACH = 400, 4.0  # calibration histogram of score differences from -REACH to REACH
 PAD = b"\x01" * (ORDERS - 1)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,79 +54,89 @@ def apply_rules(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     return pages.withColumns({"rule": rule, "rule_verdict": verdict})
 
 
-def _slots(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table slots of every character: (with the character, of the context alone), by order; and its URL's number."""
+def _sequences(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Every character with the ``ORDERS - 1`` before it, as a number with the character lowest; and its URL's number."""
     raw = [PAD + (u or "").encode().lower() + b"\n" for u in urls]
-    sizes = np.array([len(r) for r in raw])
-    text = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
+    sizes = np.array([len(r) for r in raw], np.int64)
+    text = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
     owner = np.repeat(np.arange(len(raw)), sizes)
-    inside = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= len(PAD)
-    at = np.flatnonzero(inside)
-    with_char, alone = np.empty((2, ORDERS, len(at)), np.int64)
-    value = np.full(len(at), 7, np.uint64)
-    mix, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(48)
-    for order in range(ORDERS):
-        if order:
-            value = (value ^ text[at - order]) * mix
-            value ^= value >> np.uint64(29)
-        alone[order] = (value * mix) >> shift
-        with_char[order] = ((value ^ (text[at] + np.uint64(256))) * mix * mix) >> shift
-    return with_char, alone, owner[at]
-
-
-def _difference(urls: list[str | None], model: np.ndarray) -> np.ndarray:
-    """Log-likelihood per character as an accepted URL, less that as a rejected one."""
-    with_char, alone, owner = _slots(urls)
-    chance = np.full((2, with_char.shape[1]), 1 / 256)
-    for order in range(ORDERS):
-        chance = (model[:, 0, order, with_char[order]] + SMOOTHING * chance) / (
-            model[:, 1, order, alone[order]] + SMOOTHING)
-    # Hash collisions can lift an estimate above 1.
-    logs = np.log(np.minimum(chance, 1))
-    return np.bincount(owner, logs[0] - logs[1], len(urls)) / np.bincount(owner, minlength=len(urls))
-
-
-def fit(judged: DataFrame) -> tuple[np.ndarray, float] | None:
-    """Counts (class, table, order, slot) and threshold learned from URLs with a rule; None unless both occur."""
-    examples = judged.where("rule_verdict is not null").select(
-        "url", (F.col("rule_verdict") == BLOCK).alias("blocked"), held_out(F.col("url")).alias("apart"))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, ORDERS, SLOTS), np.int64)
-        for batch in batches:
-            blocked = np.array(batch.column("blocked").to_pylist(), int)
-            with_char, alone, owner = _slots(batch.column("url").to_pylist())
-            for order in range(ORDERS):
-                for table, slots in enumerate((with_char[order], alone[order])):
-                    for side in (0, 1):
-                        total[side, table, order] += np.bincount(slots[blocked[owner] == side], minlength=SLOTS)
-        flat = total.ravel()
-        at = np.flatnonzero(flat)
-        yield pa.record_batch([pa.array(at), pa.array(flat[at])], ["slot", "n"])
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    at = np.flatnonzero(np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= len(PAD))
+    sequence = np.zeros(len(at), np.int64)
+    for back in range(ORDERS):
+        sequence |= text[at - back] << (8 * back)
+    return sequence, owner[at]
+
+
+def count_sequences(rows: DataFrame) -> DataFrame:
+    """(block, sequence, allowed, blocked, wanted): occurrences in examples of each class, and in URLs to be scored."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = _difference(batch.column("url").to_pylist(), model)
-            bins = np.clip((score + REACH) / (2 * REACH) * BINS, 0, BINS - 1).astype(np.int64)
-            yield pa.record_batch([batch.column("blocked"), pa.array(bins)], ["blocked", "bin"])
-
-    # At most one row per slot of the fixed tables reaches the driver.
-    sums = (examples.where("not apart").select("url", "blocked").mapInArrow(count, "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    model = np.zeros((2, 2, ORDERS, SLOTS), np.float32)
-    model.reshape(-1)[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    if not model[0, 1, 0].any() or not model[1, 1, 0].any():
-        return None
+            if not batch.num_rows:
+                continue
+            sequence, owner = _sequences(batch.column("url").to_pylist())
+            blocks, block = np.unique(batch.column("block").to_numpy(), return_inverse=True)
+            found, place = np.unique((block[owner] << (8 * ORDERS)) | sequence, return_inverse=True)
+            role = batch.column("role").to_numpy()[owner]
+            yield pa.record_batch(
+                [pa.array(blocks[found >> (8 * ORDERS)]), pa.array(found & ((1 << (8 * ORDERS)) - 1)),
+                 *(pa.array(np.bincount(place[role == r], minlength=len(found))) for r in range(3))],
+                ["block", "sequence", "allowed", "blocked", "wanted"])
+
+    role = F.when(F.col("example"), (F.col("rule_verdict") == BLOCK).cast("int")).otherwise(2)
+    return rows.select("block", "url", role.alias("role")).mapInArrow(
+        run, "block long, sequence long, allowed long, blocked long, wanted long")
+
+
+def sequence_gains(counts: DataFrame) -> DataFrame:
+    """(sequence, gain) from the occurrences (sequence, allowed, blocked) of distinct sequences."""
+    chances = None
+    for length in range(1, ORDERS + 1):
+        end = F.col("sequence").bitwiseAND(F.lit((1 << 8 * length) - 1))
+        level = counts.groupBy(end.alias("sequence")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        context = Window.partitionBy(F.shiftright("sequence", 8))  # at most 256 rows, one per character
+        level = level.withColumns({f"all_{c}": F.sum(c).over(context) for c in ("allowed", "blocked")})
+        if chances is None:
+            level = level.withColumns({"if_allowed": F.lit(1 / 256), "if_blocked": F.lit(1 / 256)})
+        else:
+            shorter = F.col("sequence").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))
+            level = level.withColumn("end", shorter).join(chances.withColumnRenamed("sequence", "end"), "end")
+        chances = level.select("sequence", *(
+            ((F.col(c) + SMOOTHING * F.col(f"if_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"if_{c}")
+            for c in ("allowed", "blocked")))
+    return chances.select("sequence", (F.log("if_allowed") - F.log("if_blocked")).alias("gain"))
+
+
+def score_urls(rows: DataFrame, stored: Stored) -> DataFrame:
+    """Add ``score``, the mean gain of a URL's characters, to all rows but the examples that gains are learned from."""
+    found = stored.keep(count_sequences(rows))
+    counts = stored.keep(found.groupBy("sequence").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
+    gains = found.where("wanted > 0").select("block", "sequence").join(sequence_gains(counts), "sequence")
+
+    def run(part: pa.Table, known: pa.Table) -> pa.Table:
+        score, wanted = np.zeros(part.num_rows), ~part.column("example").to_numpy()
+        if wanted.any():
+            known = known.sort_by("sequence")
+            sequence, owner = _sequences(part.column("url").filter(pa.array(wanted)).to_pylist())
+            gain = known.column("gain").to_numpy()[np.searchsorted(known.column("sequence").to_numpy(), sequence)]
+            score[wanted] = np.bincount(owner, gain) / np.bincount(owner)
+        return part.append_column("score", pa.array(score, mask=~wanted))
+
+    return rows.groupBy("block").cogroup(gains.groupBy("block")).applyInArrow(
+        run, StructType([*rows.schema, StructField("score", DoubleType())]))
+
+
+def find_threshold(examples: DataFrame) -> float:
+    """The score that best parts accepted from rejected examples (rule_verdict, score)."""
+    place = F.floor((F.col("score") + REACH) / (2 * REACH) * BINS)
+    bins = F.greatest(F.lit(0), F.least(F.lit(BINS - 1), place)).cast("int")
     seen = np.zeros((2, BINS))
-    for blocked, place, n in (examples.where("apart").select("url", "blocked").mapInArrow(spread, "blocked boolean, bin long")
-                              .groupBy("blocked", "bin").count().collect()):
-        seen[int(blocked), place] = n
+    for blocked, at, n in examples.groupBy((F.col("rule_verdict") == BLOCK).alias("blocked"), bins.alias("bin")).count().collect():
+        seen[int(blocked), at] = n
     share = np.cumsum(seen, axis=1) / np.maximum(1, seen.sum(axis=1, keepdims=True))
     # Below the threshold lie many rejected and few accepted URLs; the middle of the best stretch is taken.
     gain = np.concatenate([[0], share[1] - share[0]])
     best = np.flatnonzero(gain >= gain.max() - 1e-12)
-    threshold = best.mean() / BINS * 2 * REACH - REACH if gain.max() > 0 else 0.0
-    return model, float(threshold)
+    return float(best.mean() / BINS * 2 * REACH - REACH) if gain.max() > 0 else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -131,21 +145,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``score`` is the model's difference per character, null where a rule decides.  A null URL is judged like an
     empty one.  When the rules decide no URL of one class, all others are allowed.
     """
-    judged = apply_rules(pages.select("page_id", "url"), rules)
-    fitted = fit(judged)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            open_cases = np.array([v is None for v in batch.column("rule_verdict").to_pylist()], bool)
-            score = np.zeros(batch.num_rows)
-            if fitted and open_cases.any():
-                urls = batch.column("url").filter(pa.array(open_cases)).to_pylist()
-                score[open_cases] = _difference(urls, fitted[0])
-            yield pa.record_batch([*(batch.column(c) for c in ("page_id", "host", "path", "rule", "rule_verdict")),
-                                   pa.array(score, mask=~open_cases)],
-                                  ["page_id", "host", "path", "rule", "rule_verdict", "score"])
-
-    key = pages.schema["page_id"].dataType.simpleString()
-    scored = judged.mapInArrow(run, f"page_id {key}, host string, path string, rule string, rule_verdict string, score double")
-    learned = F.when(F.col("score") >= (fitted[1] if fitted else 0.0), ALLOW).otherwise(BLOCK)
-    return scored.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"), "score")
+    stored = Stored(pages.sparkSession, "urls")
+    # Blocks are numbered by position, which is fixed once the rows are stored.
+    rows = stored.keep(apply_rules(pages.select("page_id", "url"), rules).withColumns({
+        "example": F.col("rule_verdict").isNotNull() & ~held_out(F.col("url")),
+        "block": F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)}))
+    if rows.where("example").select("rule_verdict").distinct().count() == 2:
+        scored = stored.keep(score_urls(rows, stored))
+        threshold = find_threshold(scored.where("rule_verdict IS NOT NULL AND NOT example"))
+    else:
+        scored, threshold = rows.withColumn("score", F.lit(0.0)), 0.0
+    learned = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK)
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"),
+                         F.when(F.col("rule_verdict").isNull(), F.col("score")).alias("score"))

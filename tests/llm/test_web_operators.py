@@ -1,7 +1,10 @@
 """WARC archives and URL filter."""
 
 import hashlib
+import math
 import random
+import zlib
+from collections import Counter
 
 import pytest
 
@@ -70,3 +73,35 @@ def test_url_rules_and_model(pages):
     assert all(got[i].rule is None for i, url, _ in rows[:2000] if "other" in url)
     assert sum(judged) >= 0.99 * len(judged)
     assert url_filter.judge_urls(pages([]), {}).count() == 0
+
+
+def test_url_scores_come_from_exact_counts(pages):
+    """Scores equal those of plain dictionaries, with more distinct sequences than 65,536."""
+    rnd = random.Random(3)
+    word = lambda letters: "".join(rnd.choices(letters, k=40))
+    urls = [f"http://{host}/{word(letters)}" for _ in range(1500) for host, letters in (
+        ("good.org", "abcdefghijklmnopqrst"), ("bad.com", "ghijklmnopqrstuvwxyz"))]
+    asked = [f"http://other.net/{word('abcdefghijklmnopqrstuvwxyz')}" for _ in range(50)]
+    got = {r.page_id: r.score for r in url_filter.judge_urls(
+        pages([(i, u, None) for i, u in enumerate(asked + urls)]), {"good.org/": "allow", "bad.com/": "block"}).collect()}
+
+    def parts(url):
+        text = "\1\1\1\1" + url + "\n"
+        return [[text[i - n:i + 1] for n in range(5)] for i in range(4, len(text))]
+
+    learned = [u for u in urls if zlib.crc32(u.encode()) % 4 != 2]
+    sides = []
+    for host in ("good.org", "bad.com"):
+        ends = [e for u in learned if host in u for p in parts(u) for e in p]
+        sides.append((Counter(ends), Counter((len(e), e[:-1]) for e in ends)))
+    assert len({e for ends, _ in sides for e in ends if len(e) == 5}) > 65_536
+
+    def log_chance(part, ends, contexts):
+        chance = 1 / 256
+        for e in part:
+            chance = (ends[e] + 2 * chance) / (contexts[len(e), e[:-1]] + 2)
+        return math.log(chance)
+
+    for i, url in enumerate(asked):
+        gains = [log_chance(p, *sides[0]) - log_chance(p, *sides[1]) for p in parts(url)]
+        assert got[i] == pytest.approx(sum(gains) / len(gains), abs=1e-9)
