@@ -20,7 +20,7 @@ from .common import held_out, sample_rows, text_blocks
 
 PAIR_BUCKETS = 512
 SHAPES = 8
-# Rows that the model is fitted on, at most about this many however large the corpus is.
+# Rows that the model is fitted on, at most about this many however large the corpus is; half of them labelled.
 TRAINING_ROWS = 16_000
 # Score from which a document counts as good.
 THRESHOLD = 0.7
@@ -84,10 +84,15 @@ def _calibrate(z: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
-    """Fit on about ``rows`` documents that are not held out; None without any positive or unlabelled text."""
-    ids = sample_rows(docs.select("doc_id").where(~held_out(F.col("doc_id"))), "doc_id", rows)
+    """Fit on documents that are not held out; None without any positive or unlabelled text.
+
+    Labelled and unlabelled documents are sampled apart, about ``rows / 2`` of each, so few labels in a large corpus
+    are all used.
+    """
     marks = labels.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    chosen = ids.distinct().join(marks, "doc_id", "left")
+    marked = docs.select("doc_id").where(~held_out(F.col("doc_id"))).join(marks, "doc_id", "left")
+    known, unknown = (sample_rows(marked.where(c), "doc_id", rows // 2) for c in ("label IS NOT NULL", "label IS NULL"))
+    chosen = known.union(unknown).distinct()
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
     got = _feature_rows(sample).toArrow()
     if not got.num_rows:

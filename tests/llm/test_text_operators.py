@@ -224,6 +224,15 @@ def test_models_on_held_out_documents(spark, sf001):
     assert judged.where("kept = (quality = 1)").count() >= 0.97 * judged.count()
 
 
+def test_few_labels_in_a_large_corpus_are_all_used(docs, spark):
+    rnd = random.Random(5)
+    rows = [(i, words(rnd, 30) if i % 2 else " ".join(str(rnd.random()) for _ in range(10))) for i in range(4000)]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    model = quality_classifier.fit(docs(rows), labels, rows=80)
+    right = quality_classifier.score(docs(rows), model).where("(score > 0.5) = (doc_id % 2 = 1)").count()
+    assert right >= 0.95 * len(rows)
+
+
 def test_empty_tables(docs, spark):
     none = docs([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
