@@ -139,12 +139,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the smallest doc_id.
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, null last, then text hash.
 
-    Rows that repeat a doc_id are one document and stay or go together; rows without a doc_id stay.
+    Of rows that are equal in both, any one is kept.
     """
-    extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(docs["doc_id"].isNull().alias("missing"), docs["doc_id"].alias("doc_id"),
+                   F.coalesce(F.md5(docs["text"].cast("string")), F.lit("")).alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    # All keys but those of single rows that are kept; ``first`` marks keys of which one row is kept.
+    copies = Stored(docs.sparkSession, "copies").keep(
+        groups.groupBy(F.col("doc_id").alias("copy")).agg(
+            F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1 OR NOT first").select("copy", "first"))
+    kept = docs.join(copies, key == copies["copy"], "left_anti")
+    repeated = copies.where("first")
+    if repeated.isEmpty():
+        return kept
+    one = docs.join(repeated, key == repeated["copy"], "left_semi").groupBy(key.alias("copy")).agg(
+        F.first(F.struct(*docs.columns)).alias("row"))
+    return kept.union(one.select("row.*"))
 
 
 def digest(groups: DataFrame) -> DataFrame:

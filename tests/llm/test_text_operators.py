@@ -54,8 +54,17 @@ def test_simhash_groups_equal_brute_force(docs):
         assert int(r.fingerprint, 16) == prints[r.doc_id]
         assert r.component_id == (903 if r.doc_id is None else expected[r.doc_id])
     assert len(set(expected.values())) < len(expected) - 50  # the 40 upper-case copies, and near copies
-    kept = {r.doc_id for r in simhash.without_near_duplicates(docs(rows)).collect()}
-    assert kept == set(expected.values()) | {None}
+    kept = sorted(r.doc_id for r in simhash.without_near_duplicates(docs(rows)).collect())
+    assert kept == sorted(set(expected.values()))
+
+
+def test_one_row_stays_of_copies_with_shared_or_missing_ids(docs):
+    rnd = random.Random(4)
+    a, b, c, d = (words(rnd, 60) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    kept = simhash.without_near_duplicates(docs(rows))
+    assert kept.columns == docs([]).columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (3, c), (None, d)])
 
 
 def test_links_of_one_large_bucket_connect_it():
