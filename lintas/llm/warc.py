@@ -31,6 +31,8 @@ CHUNK = 1 << 18
 STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_TYPE = "application/http;msgtype=response"
+# Digests of other algorithms are returned unchecked.
+ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -101,14 +103,27 @@ class Damaged(ValueError):
     """Bytes that are no valid record; the message says which check failed."""
 
 
-def _parse(data: bytes) -> tuple[dict, int]:
-    """The record at the start of ``data`` and its length."""
-    if not data.startswith(b"WARC/1."):
+def _hex_digest(told: str, size: int) -> str:
+    """A digest of ``size`` bytes, told in hexadecimal, base32 or base64, in hexadecimal; as told if it is none."""
+    bare = told.rstrip("=")
+    try:
+        if len(bare) == -(-size * 8 // 5):
+            return base64.b32decode(bare.upper() + "=" * (-len(bare) % 8)).hex()
+        if len(bare) == -(-size * 4 // 3):
+            return base64.urlsafe_b64decode(bare.replace("+", "-").replace("/", "_") + "=" * (-len(bare) % 4)).hex()
+    except ValueError:
+        return told
+    return told.lower()
+
+
+def _parse(data: bytes, begin: int = 0) -> tuple[dict, int]:
+    """The record at ``begin`` in ``data`` and the place behind it."""
+    if not data.startswith(b"WARC/1.", begin):
         raise Damaged("no version line")
-    end = data.find(b"\r\n\r\n")
+    end = data.find(b"\r\n\r\n", begin)
     if end < 0:
         raise Damaged("header does not end")
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[begin:end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not head.get("content-length", "").isdigit():
         raise Damaged("no content length")
@@ -118,14 +133,16 @@ def _parse(data: bytes) -> tuple[dict, int]:
     block = data[start:stop]
     http, _, payload = block.partition(b"\r\n\r\n") if head.get("content-type", "").startswith("application/http") \
         else (b"", b"", block)
-    digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
-    digest = base64.b32decode(digest).hex() if len(digest) == 32 else digest.lower()
+    name, _, digest = head.get("warc-payload-digest", "").rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if name in ALGORITHMS:
+        digest = _hex_digest(digest, hashlib.new(name).digest_size)
     kind, size = head.get("warc-type"), len(payload)
     if kind == "revisit":
         told = re.search(rb"(?im)^content-length:\s*(\d+)", http)
         size, payload = int(told[1]) if told else None, None
-    else:
-        actual = hashlib.sha1(payload).hexdigest()
+    elif name in ALGORITHMS:
+        actual = hashlib.new(name, payload).hexdigest()
         if digest and digest != actual:
             raise Damaged("payload differs from its digest")
         digest = actual
@@ -134,8 +151,24 @@ def _parse(data: bytes) -> tuple[dict, int]:
             "payload": payload}, stop + 4
 
 
-def _record_at(file, at: int, size: int) -> tuple[dict, int]:
-    """The valid record that starts at byte ``at``, compressed or plain, and the byte behind it."""
+def _member_records(data: bytes) -> list[dict]:
+    """The valid records of an unpacked gzip member, and a row with ``gap`` set for each stretch between them."""
+    rows, at, gap = [], 0, None
+    while 0 <= at < len(data):
+        try:
+            record, end = _parse(data, at)
+        except Damaged as error:
+            gap, at = gap or error, data.find(b"WARC/1.", at + 1)
+            continue
+        rows += [{"gap": str(gap)}, record] if gap else [record]
+        at, gap = end, None
+    if gap and not rows:
+        raise gap
+    return rows + [{"gap": str(gap)}] if gap else rows
+
+
+def _records_at(file, at: int, size: int) -> tuple[list[dict], int]:
+    """The valid record that starts at byte ``at``, or all of the gzip member there, and the byte behind."""
     data, position = b"", at
     if file.read_at(min(3, size - at), at) == b"\x1f\x8b\x08":
         unpacker, parts = zlib.decompressobj(31), []
@@ -150,16 +183,13 @@ def _record_at(file, at: int, size: int) -> tuple[dict, int]:
                 raise Damaged("compressed member is damaged") from error
             if len(parts) == 1 and not parts[0].startswith(b"WARC/1."[:len(parts[0])]):
                 raise Damaged("no version line")
-        record, length = _parse(data := b"".join(parts))
-        if length != len(data):
-            raise Damaged("member holds more than a record")
-        return record, position - len(unpacker.unused_data)
+        return _member_records(b"".join(parts)), position - len(unpacker.unused_data)
     while True:  # plain text: read on until the record is whole
         chunk = file.read_at(min(max(CHUNK, len(data)), size - position), position)
         data, position = data + chunk, position + len(chunk)
         try:
             record, length = _parse(data)
-            return record, at + length
+            return [record], at + length
         except Damaged:
             wanted = re.search(rb"(?im)^content-length:\s*(\d+)\r\n", data[:data.find(b"\r\n\r\n") + 2])
             short = data.startswith(b"WARC/1.") and (not wanted or len(data) < int(wanted[1]) + CHUNK)
@@ -168,11 +198,14 @@ def _record_at(file, at: int, size: int) -> tuple[dict, int]:
 
 
 def salvage(file) -> Iterator[dict]:
-    """All valid records of an open archive, and a row with ``gap`` set for each stretch of bytes left out."""
+    """All valid records of an open archive, and a row with ``gap`` set for each stretch of bytes left out.
+
+    Rows from one gzip member all have the bytes of that member.
+    """
     size, at, gap, reason = file.size(), 0, None, None
     while at < size:
         try:
-            record, end = _record_at(file, at, size)
+            records, end = _records_at(file, at, size)
         except Damaged as error:
             if gap is None:
                 gap, reason = at, str(error)
@@ -188,7 +221,8 @@ def salvage(file) -> Iterator[dict]:
         if gap is not None:
             yield {"first_byte": gap, "end_byte": at, "gap": reason}
             gap = None
-        yield {"first_byte": at, "end_byte": end, **record}
+        for record in records:
+            yield {"first_byte": at, "end_byte": end, **record}
         at = end
     if gap is not None:
         yield {"first_byte": gap, "end_byte": size, "gap": reason}

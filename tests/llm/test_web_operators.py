@@ -1,8 +1,11 @@
 """WARC archives and URL filter."""
 
+import base64
+import gzip
 import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -52,6 +55,26 @@ def test_damaged_archive_is_salvaged(tmp_path, packed):
     assert sum(r["end_byte"] - r["first_byte"] for r in rows) == len(data)
 
 
+def test_records_with_other_digests_and_shared_members_are_read(tmp_path):
+    def record(i, digest):  # made up for the test
+        plain = zlib.decompress(warc.record_bytes(i, "http://h/", b"text", None, "2025-01-01T00:00:00Z"), 31)
+        return re.sub(rb"sha1:\w+", digest.encode(), plain)
+
+    def read(data):
+        (tmp_path / "a.warc.gz").write_bytes(data)
+        return [r.get("record_id") or "gap" for r in warc.salvage(open_file(str(tmp_path / "a.warc.gz")))]
+
+    sha256, md5 = hashlib.sha256(b"text"), hashlib.md5(b"text")
+    good = [f"sha256:{sha256.hexdigest()}", f"SHA-256:{base64.b32encode(sha256.digest()).decode()}",
+            f"sha256:{base64.b64encode(sha256.digest()).decode()}", f"md5:{md5.hexdigest()}", "blake3:abc"]
+    records = [record(i, d) for i, d in enumerate(good)]
+    ids = [f"<urn:page:{i}>" for i in range(len(good))]
+    assert read(b"".join(records)) == read(gzip.compress(b"".join(records))) == ids
+    wrong = record(9, f"sha256:{'0' * 64}")
+    assert read(gzip.compress(records[0] + wrong + records[1]) + gzip.compress(records[2])) == [ids[0], "gap", *ids[1:3]]
+    assert read(wrong) == read(gzip.compress(wrong)) == ["gap"]
+
+
 def test_url_rules_and_model(pages):
     rnd = random.Random(2)
     rows = []
