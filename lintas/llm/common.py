@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -14,6 +15,7 @@ from ..session import checkpoint_root
 
 # Documents are handed to numpy code in blocks of about this many bytes of text.
 BLOCK_BYTES = 4_000_000
+SPACES = re.compile(rb"[ \t-\r]")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,6 +78,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
             yield batch.slice(start)
 
 
+def word_chunks(raw: bytes, chunk_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text between spaces, tabs and line breaks (x09 to x0D), in lists of bounded size."""
+    start = 0
+    while start < len(raw):
+        space = SPACES.search(raw, start + chunk_bytes)
+        end = space.end() if space else len(raw)
+        yield raw[start:end].split()
+        start = end
+
+
 def components(links: DataFrame, stored: Stored) -> DataFrame:
     """Connected components of undirected ``links`` (a, b): one row (node, component) per linked node.
 

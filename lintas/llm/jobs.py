@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, language_id, line_dedup, packing, quality_classifier, quality_rules, simhash,
-               token_store, url_filter, warc)
+from . import (collocations, decontamination, filter_audit, html_extraction, language_id, line_dedup, packing,
+               quality_classifier, quality_rules, simhash, token_store, url_filter, warc)
 from .common import table
 
 # Host and path rules of the URL filter; see url_filter.apply_rules.
@@ -66,3 +66,18 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is good training text."""
     documents = table(spark, folder, "documents")
     return quality_classifier.score(documents, quality_classifier.fit(documents, table(spark, folder, "labels")))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.extract_main_text(table(spark, folder, "pages"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
