@@ -50,6 +50,14 @@ class Stored:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def by_file(files: DataFrame) -> DataFrame:
+    """Spread a list of files, with their names in ``path``, over as many partitions as there are files.
+
+    The number is given because Spark would merge partitions that hold nothing but short names.
+    """
+    return files.repartition(max(1, files.count()), "path")
+
+
 def held_out(key: Column) -> Column:
     """True for the quarter of keys kept apart to measure models; keys that are null count as held out."""
     return F.coalesce(F.pmod(F.crc32(key.cast("string")), F.lit(4)) == 2, F.lit(True))

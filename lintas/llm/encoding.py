@@ -27,10 +27,12 @@ FILES = {
     "word_bpe_49k.json": re.compile(f"{WORD}|[^{SPACE}]+"),
 }
 # Texts are encoded in blocks of about this many bytes: the larger, the fewer distinct words to look up.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
+# Words whose ids are gathered at once.
+GATHERED = 250_000
 # What a Python worker remembers, about 200 bytes each: units with their ids, in two generations of this size, and
 # words made of several units.
-UNITS, WORDS = 500_000, 250_000
+UNITS, WORDS = 120_000, 60_000
 
 
 class Encoder:
@@ -42,7 +44,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
         self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         # Lower-case ASCII letters need neither normalisation nor another cut.
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -89,6 +91,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 16-bit integers; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
+        special = pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)
         if self.spaced:  # a word that starts a line keeps the line feed
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         else:  # white space and the case of letters do not matter
@@ -111,14 +114,24 @@ class Encoder:
             words = pa.concat_arrays([spaced, firsts])
         codes = self._codes(words.to_pylist())
         pool = np.frombuffer(b"".join(codes), np.uint16)
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
-        begin, length = (np.cumsum(sizes) - sizes)[index], sizes[index]
-        ends = np.cumsum(length)
-        ids = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - length), length)]
-        bounds = np.concatenate([[0], ends])[starts]
+        sizes = np.fromiter(map(len, codes), np.int32, len(codes)) // 2
+        begin = np.cumsum(sizes, dtype=np.int32) - sizes
+        del codes, words, split, coded
+        parts, done = [], 0
+        ends = np.zeros(len(index) + 1, np.int64)
+        for first in range(0, len(index), GATHERED):
+            some = index[first:first + GATHERED]
+            length = sizes[some]
+            upto = np.cumsum(length)
+            ends[first + 1:first + 1 + len(some)] = done + upto
+            parts.append(pool[np.arange(upto[-1]) + np.repeat(begin[some] - (upto - length), length)])
+            done += int(upto[-1])
+        ids, bounds = np.concatenate([np.empty(0, np.uint16), *parts]), ends[starts]
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         for i in apart:
             out[i] = np.frombuffer(b"".join(self._codes(self.pattern.findall(texts[i].as_py()))), np.uint16)
+        for i in np.flatnonzero(special):
+            out[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint16)
         return out
 
 

@@ -44,6 +44,8 @@ def vocabulary(path: str) -> list[str]:
 def word_parts(text: str) -> list[str]:
     """Runs of letters in lower case, cut where they are longer than ``LONGEST_PART``."""
     words = LETTERS.findall(text.lower())
+    if not "".join(words).isalpha():  # the pattern also takes fractions, raised digits and Roman numerals
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(len(w) > LONGEST_PART for w in words):
         words = [w[i:i + LONGEST_PART] for w in words for i in range(0, len(w), LONGEST_PART)]
     return words

@@ -135,7 +135,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, stored: Stored |
     runs = stored.keep(runs.join(edges, ["key", "place"]).withColumn(
         "at", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "place")))
     firsts = runs.groupBy("n", "head", "tail").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"))
-    later = (runs.join(firsts.where("copies > 1"), ["n", "head", "tail"]).where(~F.col("at").eqNullSafe(F.col("first")))
+    # Stored, so that Spark can split the join where one run has very many copies.
+    firsts = stored.keep(firsts.where("copies > 1"))
+    later = (runs.join(firsts, ["n", "head", "tail"]).where(~F.col("at").eqNullSafe(F.col("first")))
              .select("key", F.col("place").alias("start"), (F.col("place") + F.col("n") - 1).alias("end")))
     # Join runs that overlap or touch.
     before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

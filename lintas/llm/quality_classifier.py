@@ -84,15 +84,16 @@ def _calibrate(z: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
-    """Fit on documents that are not held out; None without any positive or unlabelled text.
+    """Fit on documents that are not held out; None without any positive.
 
-    Labelled and unlabelled documents are sampled apart, about ``rows / 2`` of each, so few labels in a large corpus
-    are all used.
+    Labelled documents and unlabelled texts are sampled apart, about ``rows / 2`` of each, so few labels in a large
+    corpus are all used.  Any document's text serves as unlabelled text, so a corpus may be labelled throughout.
     """
     marks = labels.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     marked = docs.select("doc_id").where(~held_out(F.col("doc_id"))).join(marks, "doc_id", "left")
-    known, unknown = (sample_rows(marked.where(c), "doc_id", rows // 2) for c in ("label IS NOT NULL", "label IS NULL"))
-    chosen = known.union(unknown).distinct()
+    known = sample_rows(marked.where("label IS NOT NULL"), "doc_id", rows // 2)
+    texts = sample_rows(marked.withColumn("label", F.lit(None).cast("int")), "doc_id", rows // 2)
+    chosen = known.union(texts).distinct()
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
     got = _feature_rows(sample).toArrow()
     if not got.num_rows:
@@ -100,7 +101,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict |
     x = np.frombuffer(b"".join(got["x"].to_pylist()), "<f4").reshape(got.num_rows, -1).astype(np.float64)
     label = np.array([-1 if v is None else v for v in got["label"].to_pylist()])
     known = label >= 0
-    if not (label == 1).any() or known.all():
+    if not (label == 1).any():
         return None
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
     scale[:PAIR_BUCKETS] *= np.sqrt(PAIR_BUCKETS)  # all pairs together weigh as much as one shape statistic

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .common import text_blocks, work_path
+from .common import by_file, text_blocks, work_path
 from .encoding import shared_encoder
 from .files import open_file, write_file
 
@@ -188,7 +188,7 @@ def read_store(shards: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(names, mask=names == NO_KEY), pa.array(base + starts[at]),
                                            pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
-    return shards.select("path", "start").repartition("path").mapInArrow(run, "doc_id long, start long, ids binary")
+    return by_file(shards.select("path", "start")).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def store_and_read(docs: DataFrame) -> DataFrame:

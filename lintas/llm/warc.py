@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import Stored, text_blocks, work_path
+from .common import Stored, by_file, text_blocks, work_path
 from .files import open_file, write_file
 
 # Payloads shorter than this are always stored in full.
@@ -261,7 +261,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield out()
 
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
-    return archives.select("path").repartition("path").mapInArrow(
+    return by_file(archives.select("path")).mapInArrow(
         run, "path string, " + ", ".join(f"{k} {kinds[t]}" for k, t in fields.items()))
 
 
