@@ -128,6 +128,8 @@ def quote_tariffs(flat: DataFrame) -> DataFrame:
                     F.col("distance_km").alias("distance"), "eta", F.lit(QUOTE_STATUS).alias("status"))
 
 
+# Letters and digits of a waybill that tell orders of one city and second apart.
+SUFFIX_LENGTH = 4
 ORDER_TABLE_COLUMNS = [
     "awb", "sender_name", "sender_phone", "sender_email", "sender_address", "sender_city", "sender_lat",
     "sender_lng", "recipient_name", "recipient_phone", "recipient_email", "recipient_address",
@@ -146,6 +148,30 @@ def book_orders(requests: DataFrame, keep_request_id: bool = False) -> DataFrame
     return p.select(*cols)
 
 
+def book_new_orders(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Book the requests that no earlier run has booked, with waybills that no stored order has.
+
+    ``stored`` holds all orders so far (request_id, awb); request_id is null for orders from elsewhere.  A request
+    delivered again, in this run or a later one, is booked once.  Within each city and second, new orders take the
+    lowest free numbers in request order.
+    """
+    known = stored.where(F.col("request_id").isNotNull()).select("request_id")
+    booked = book_orders(requests.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti"), keep_request_id=True)
+    stem = F.expr(f"left(awb, length(awb) - {SUFFIX_LENGTH})")
+    booked = booked.withColumn("_stem", stem)
+    number = F.conv(F.right("awb", F.lit(SUFFIX_LENGTH)), 36, 10).cast("long")
+    used = stored.select(stem.alias("_stem"), number.alias("n")).join(
+        booked.select("_stem"), "_stem", "left_semi").groupBy("_stem").agg(F.collect_set("n").alias("_used"))
+    of_second = Window.partitionBy("_stem")
+    taken = F.coalesce("_used", F.array().cast("array<long>"))
+    free = F.array_except(F.sequence(F.lit(0).cast("long"), F.col("_orders") + F.size(taken) - 1), taken)
+    return (booked.withColumns({"_orders": F.count(F.lit(1)).over(of_second),
+                                "_rank": F.row_number().over(of_second.orderBy("request_id"))})
+            .join(used, "_stem", "left")
+            .withColumn("awb", F.concat("_stem", R.base36_rank(F.element_at(free, F.col("_rank")))))
+            .select("request_id", *ORDER_TABLE_COLUMNS))
+
+
 def order_events(orders: DataFrame) -> DataFrame:
     """The ``order.created`` envelope of each booked order, keyed by waybill."""
     return orders.select(

@@ -8,6 +8,10 @@ a zone with the k-th available courier of that zone.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,6 +218,122 @@ def auto_dispatch(requests: DataFrame, couriers: DataFrame) -> DataFrame:
         "dispatch_id", F.when(F.col("outcome") == "assigned", F.concat(F.lit(DISPATCH_PREFIX), "order_id")))
 
 
+def zone_supply(couriers: DataFrame, requests: DataFrame) -> DataFrame:
+    """When couriers become available or unavailable in a zone: (zone, at, seq, courier_id, free).
+
+    ``requests`` act in the order of their time, then ``seq``.  A courier who moves leaves the old zone.
+    """
+    register, of_courier = F.col("kind") == "register", Window.partitionBy("id").orderBy("at", "seq")
+    start = couriers.select("id", F.lit("0001-01-01").cast("timestamp_ntz").alias("at"),
+                            F.lit(BEFORE_ALL_REQUESTS).alias("seq"), "status", F.struct("zone").alias("place"))
+    steps = requests.where("courier_id <> '' AND kind IN ('register', 'status')").select(
+        F.col("courier_id").alias("id"), F.col("requested_at").alias("at"), "seq",
+        F.when(register, _registration_status()).otherwise(F.col("status")).alias("status"),
+        F.when(register, F.struct("zone")).alias("place"))
+    known = start.unionByName(steps).withColumn("place", F.last("place", ignorenulls=True).over(of_courier)).where(
+        "place IS NOT NULL").withColumn("left", F.lag("place").over(of_courier))
+    free = F.coalesce(F.col("status") == AVAILABLE, F.lit(False))
+    moved = F.col("left").isNotNull() & ~F.col("left").eqNullSafe(F.col("place"))
+    changes = F.array(F.struct(F.col("place.zone").alias("zone"), free.alias("free")),
+                      F.struct(F.when(moved, F.col("left.zone")).alias("zone"), F.lit(False).alias("free")))
+    return known.select("at", "seq", F.col("id").alias("courier_id"), F.inline(changes)).where("zone IS NOT NULL")
+
+
+def match_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each request of a zone the smallest free courier; rows are sorted by zone and time.
+
+    Only the couriers of the current zone are remembered, so a zone may have any number of requests.
+    """
+    zone, free, queue, queued = None, set(), [], set()
+    for batch in batches:
+        found = []
+        for at, courier, available, request in zip(*(batch.column(c).to_pylist()
+                                                     for c in ("zone", "courier_id", "free", "request_id"))):
+            if at != zone:
+                zone, free, queue, queued = at, set(), [], set()
+            if courier is None:
+                while queue and queue[0] not in free:  # no longer available
+                    queued.discard(heapq.heappop(queue))
+                found.append((request, queue[0] if queue else None))
+                free.discard(found[-1][1])
+            elif available:
+                free.add(courier)
+                if courier not in queued:
+                    queued.add(courier)
+                    heapq.heappush(queue, courier)
+            else:
+                free.discard(courier)
+        yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())],
+                              ["request_id", "courier_id"])
+
+
+def dispatch_with_releases(requests: DataFrame, changes: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Dispatch in the order of time, with couriers who become available again taking further requests.
+
+    Columns as in :func:`auto_dispatch`.  A request gets the courier with the smallest id among those available in its
+    zone at that moment; courier requests of the same moment come first.  An assigned courier is on duty until a later
+    courier request says otherwise.  Each assignment depends on those before it, so a zone is matched in one sorted
+    stream; zones are matched at the same time.
+    """
+    dispatch = requests.where("kind = 'dispatch'").select("request_id", "seq", "order_id", "pickup_zone", "requested_at")
+    valid = F.coalesce(F.col("order_id") != "", F.lit(False))
+    waiting = dispatch.where(valid & F.col("pickup_zone").isNotNull()).select(
+        F.col("pickup_zone").alias("zone"), F.col("requested_at").alias("at"), "seq", "request_id")
+    events = waiting.unionByName(zone_supply(couriers, changes), allowMissingColumns=True)
+    matched = (events.repartition("zone").sortWithinPartitions("zone", "at", F.col("courier_id").isNull(), "seq")
+               .select("zone", "courier_id", "free", "request_id")
+               .mapInArrow(match_in_order, "request_id long, courier_id string"))
+    outcome = F.when(~valid, "rejected").when(F.col("courier_id").isNotNull(), "assigned").otherwise("unassigned")
+    return dispatch.join(matched, "request_id", "left").withColumn("outcome", outcome).withColumn(
+        "dispatch_id", F.when(F.col("outcome") == "assigned", F.concat(F.lit(DISPATCH_PREFIX), "order_id")))
+
+
+def couriers_after_releases(couriers: DataFrame, changes: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The snapshot after :func:`dispatch_with_releases`: on duty if the last assignment is later than the last change."""
+    in_time = changes.where("kind IN ('register', 'status')").withColumn("seq", F.struct("requested_at", "seq"))
+    after = courier_snapshot(couriers, in_time)
+    changed = in_time.groupBy(F.col("courier_id").alias("id")).agg(F.max("requested_at").alias("changed"))
+    busy = assignments.where("outcome = 'assigned'").groupBy(F.col("courier_id").alias("id")).agg(
+        F.max("requested_at").alias("sent"))
+    on_duty = F.col("sent").isNotNull() & (F.col("changed").isNull() | (F.col("sent") >= F.col("changed")))
+    return after.join(busy, "id", "left").join(changed, "id", "left").withColumn(
+        "status", F.when(on_duty, ON_DUTY).otherwise(F.col("status"))).select(*COURIER_COLUMNS)
+
+
+def courier_activity(requests: DataFrame) -> DataFrame:
+    """What the request log says of each courier id, in one aggregation that a stream can keep up to date.
+
+    Columns: courier_id, first_registration (its seq), registration, change and fix (the last of each), last_request.
+    """
+    kind = F.col("kind")
+    return requests.groupBy("courier_id").agg(
+        F.min(F.when(kind == "register", F.col("seq"))).alias("first_registration"),
+        F.max(F.when(kind == "register", F.struct(
+            "seq", "name", "zone", _registration_status().alias("status"), "vehicle_type"))).alias("registration"),
+        F.max(F.when(kind == "status", F.struct("seq", "status"))).alias("change"),
+        F.max(F.when(kind == "location", F.struct("seq", "latitude", "longitude", "requested_at"))).alias("fix"),
+        F.max("requested_at").alias("last_request"))
+
+
+def live_couriers(couriers: DataFrame, activity: DataFrame) -> DataFrame:
+    """The dispatch desk's board from ``courier_activity``: profile, last position and hours since then per courier."""
+    columns = ["name", "zone", "status", "vehicle_type"]
+    old = couriers.select("id", F.struct(*columns).alias("old"))
+    found = old.join(activity.withColumn("id", F.col("courier_id")), "id", "full_outer").where(
+        "old IS NOT NULL OR (registration IS NOT NULL AND id <> '')")
+    registered = F.col("registration").isNotNull() & (F.col("id") != "")
+    profile = {c: F.when(registered, F.col(f"registration.{c}")).otherwise(F.col(f"old.{c}")) for c in columns}
+    # A status change counts if its courier existed by then and no later registration replaced it.
+    counts = (F.col("old").isNotNull() | (F.col("change.seq") > F.col("first_registration"))) & (
+        ~registered | (F.col("change.seq") > F.col("registration.seq")))
+    profile["status"] = F.when(F.col("change").isNotNull() & counts, F.col("change.status")).otherwise(profile["status"])
+    latest = activity.agg(F.max("last_request").alias("latest"))
+    silent = F.timestamp_diff("MICROSECOND", F.col("fix.requested_at"), F.col("latest")) / F.lit(3.6e9)
+    return found.crossJoin(F.broadcast(latest)).select(
+        "id", *[profile[c].alias(c) for c in columns], F.col("fix.latitude").alias("latitude"),
+        F.col("fix.longitude").alias("longitude"), F.col("fix.requested_at").alias("located_at"), silent.alias("silent_hours"))
+
+
 def dispatch_rows(assignments: DataFrame) -> DataFrame:
     """Public view of :func:`auto_dispatch`: one row per request."""
     return assignments.select("request_id", "order_id", "pickup_zone", "courier_id", "dispatch_id", "outcome")

@@ -49,9 +49,14 @@ def _fields(fields: Column, names: tuple[str, ...]) -> Column:
 
 def _metadata_ok(meta_text: Column) -> Column:
     """Absent, JSON null, or an object whose values are all strings (or null)."""
-    schema = F.schema_of_variant(F.try_parse_json(meta_text))
+    values = F.map_values(F.try_variant_get(F.try_parse_json(meta_text), "$", "map<string,variant>"))
     return meta_text.isNull() | F.coalesce(
-        schema.rlike(r"^OBJECT<([^<>]*?: (STRING|VOID)(, )?)*>$"), F.lit(False))
+        F.forall(values, lambda v: v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")), F.lit(False))
+
+
+def _time_ok(text: Column) -> Column:
+    """Absent, or an RFC 3339 time that exists."""
+    return text.isNull() | (text.rlike(RFC3339) & text.try_cast("timestamp").isNotNull())
 
 
 def _empty(c: Column) -> Column:
@@ -73,7 +78,7 @@ def validate_notification_events(records: DataFrame) -> DataFrame:
                            _fields(F.col("f"), FIELD_NAMES).alias("e")).select(
         "topic", "partition", "offset", "record_ts", "not_object", *[F.col(f"e.{n}").alias(n) for n in FIELD_NAMES])
     malformed = (F.col("not_object") | ~_metadata_ok(F.col("metadata"))
-                 | (F.col("occurred_at").isNotNull() & ~F.col("occurred_at").rlike(RFC3339)))
+                 | ~_time_ok(F.col("occurred_at")))
     checked = picked.withColumn("malformed", malformed)
     reason = (F.when(F.col("malformed"), F.lit("malformed"))
               .when(_empty(F.col("user_id")), F.lit("empty_user"))

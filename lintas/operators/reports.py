@@ -155,6 +155,82 @@ DASHBOARD_COLUMNS = [
 ]
 
 
+# ---------------------------------------------------------------- dashboard kept by differences
+
+# Sums behind the dashboard's averages: name, column of the fact, and whether only shipments with a courier count.
+SUMMED = (("revenue", "tarif_total", False), ("hours", "actual_duration_hours", False),
+          ("earnings", "driver_earnings", True), ("rating", "driver_rating", True))
+
+
+def shipment_totals(fact: DataFrame, sign: int = 1) -> DataFrame:
+    """What shipments add to the dashboard (``sign`` 1) or take away from it (-1).
+
+    One row per kind (``month``, ``service``, ``warehouse``, ``courier``) and key with its number of shipments; services
+    also carry the sums, as exact decimals, and the number of values in each.
+    """
+    courier, service = F.col("courier_id") != NO_COURIER, F.col("kind") == "service"
+    keys = F.array(*[F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key")) for kind, key in (
+        ("month", F.month("created_at")), ("service", F.col("service_type")), ("warehouse", F.col("warehouse_id")),
+        ("courier", F.when(courier, F.col("courier_id"))))])
+    rows = fact.select("*", F.inline(keys)).where((F.col("kind") != "courier") | F.col("key").isNotNull())
+    sums = []
+    for name, column, with_courier in SUMMED:
+        value = F.when(service & courier if with_courier else service, F.col(column).cast("decimal(28, 9)"))
+        sums += [(F.coalesce(F.sum(value), F.lit(0)) * sign).cast("decimal(38, 9)").alias(name),
+                 (F.count(value) * sign).alias(f"{name}_values")]
+    return rows.groupBy("kind", "key").agg((F.count(F.lit(1)) * sign).alias("shipments"), *sums)
+
+
+def notification_totals(notifications: DataFrame) -> DataFrame:
+    """The same for notifications: per ``channel`` the number sent, and of those the successful ones."""
+    return notifications.groupBy(F.lit("channel").alias("kind"), F.col("channel").alias("key")).agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if("success").alias("revenue_values"))
+
+
+def merge_totals(parts: list[DataFrame]) -> DataFrame:
+    """Totals after adding up several; keys that nothing is left of go."""
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    measures = [c for c in parts[0].columns if c not in ("kind", "key")]
+    return every.groupBy("kind", "key").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast(parts[0].schema[c].dataType).alias(c) for c in measures]).where("shipments <> 0")
+
+
+def dashboard_from_totals(totals: DataFrame) -> DataFrame:
+    """The row of :func:`dashboard_snapshot`, from totals alone."""
+    def of(kind: str) -> DataFrame:
+        return totals.where(F.col("kind") == kind)
+
+    def average(name: str) -> Column:
+        count = F.sum(f"{name}_values")
+        return F.coalesce(F.when(count > 0, _dbl(F.sum(name)) / count), F.lit(0.0))
+
+    def lists(kind: str, order: Column, names: str, counts: str) -> DataFrame:
+        return _aligned(of(kind).select(order.alias("key"), "shipments"), "key", [("key", names), ("shipments", counts)])
+
+    months = of("month").select(F.col("key").cast("int").alias("month_num"), "shipments").select(
+        "month_num", _month_name(F.col("month_num")).alias("month_name"), "shipments")
+    if months.isEmpty():
+        months = totals.sparkSession.createDataFrame([(0, NO_DATA_MONTH, 0)], months.schema)
+    rates = of("channel").withColumn("success_pct", _pct(F.col("revenue_values"), F.col("shipments")))
+    channels = rates.select("key", "success_pct", (F.lit(100.0) - F.col("success_pct")).alias("failure_pct"))
+    sent = F.coalesce(F.sum("shipments"), F.lit(0))
+    parts = [
+        of("service").agg(F.coalesce(F.sum("shipments"), F.lit(0)).alias("total_delivery"),
+                          F.coalesce(_dbl(F.sum("revenue")), F.lit(0.0)).alias("total_revenue"),
+                          average("hours").alias("avg_duration_hours"), average("earnings").alias("avg_driver_earnings"),
+                          average("rating").alias("avg_driver_rating")),
+        of("courier").agg(F.count(F.lit(1)).alias("active_drivers")),
+        of("channel").agg(sent.alias("notification_count"), _pct(F.coalesce(F.sum("revenue_values"), F.lit(0)), sent).alias(
+            "notification_success_rate")),
+        _aligned(months, "month_num", [("month_name", "months"), ("shipments", "month_counts")]),
+        lists("service", F.col("key"), "services", "service_counts"),
+        lists("warehouse", F.col("key"), "warehouses", "warehouse_counts"),
+        _aligned(channels, "key", [("key", "channels"), ("success_pct", "channel_success"), ("failure_pct", "channel_failure")])]
+    return side_by_side(parts).select(*DASHBOARD_COLUMNS)
+
+
 def snapshot_json(snapshot: DataFrame) -> DataFrame:
     """The dashboard record as one JSON document, as the metrics endpoint serves it."""
     return snapshot.select(F.to_json(F.struct(*snapshot.columns)).alias("json"))

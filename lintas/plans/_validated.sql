@@ -28,7 +28,8 @@ validated AS (
             coalesce(list_bool_and(list_transform(json_keys(meta),
               lambda x: json_type(meta, '$."' || x || '"') IN ('VARCHAR', 'NULL'))), true)) THEN 'malformed'
        WHEN occurred_at IS NOT NULL
-            AND NOT regexp_matches(occurred_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+            AND NOT (regexp_matches(occurred_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+                     AND TRY_CAST(occurred_at AS TIMESTAMPTZ) IS NOT NULL)
          THEN 'malformed'
        WHEN user_id IS NULL OR user_id = '' THEN 'empty_user'
        WHEN awb IS NULL OR awb = '' THEN 'empty_awb'

@@ -130,6 +130,12 @@ def auto_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.dispatch_rows(_assignments(Tables(spark, base_dir)))
 
 
+def dispatch_with_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assign couriers in the order of time; those who become available again take further requests."""
+    t = Tables(spark, base_dir)
+    return couriers.dispatch_rows(couriers.dispatch_with_releases(t.dispatch_requests, t.courier_requests, t.couriers))
+
+
 def dispatch_states(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return couriers.dispatch_states(_assignments(t), t.dispatch_requests)

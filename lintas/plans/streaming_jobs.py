@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import eta
 from ..session import new_work_dir
-from ..sources.streams import read_event_stream
+from ..sources.streams import read_event_stream, read_table_stream
 from ..sources.tables import Tables
+from ..streaming.bookings import BookingDesk, start_booking_stream
+from ..streaming.couriers import CourierBoard, start_courier_stream
 from ..streaming.dispatch import StreamDispatcher, pickup_zones, start_dispatch_stream
 from ..streaming.notifications import start_notification_stream
 from ..streaming.scans import start_scan_stream
@@ -38,6 +40,22 @@ def stream_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/log").drop("batch_id")
 
 
+def stream_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book each request of the stream once, with a waybill that no other order has."""
+    work = new_work_dir(spark, "stream_bookings")
+    desk = BookingDesk(spark, f"{work}/desk", Tables(spark, base_dir).parcel_orders)
+    start_booking_stream(read_table_stream(spark, base_dir, "order_requests"), desk, f"{work}/checkpoint").awaitTermination()
+    return desk.orders()
+
+
+def live_couriers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Board of all couriers with zone, status and last position, after the whole request stream."""
+    work = new_work_dir(spark, "live_couriers")
+    board = CourierBoard(spark, work, Tables(spark, base_dir).couriers)
+    start_courier_stream(read_table_stream(spark, base_dir, "courier_requests"), board, f"{work}/checkpoint").awaitTermination()
+    return board.board()
+
+
 def _warehouse_state(spark: SparkSession, base_dir: str, root: str, keep_facts: bool) -> IncrementalWarehouse:
     t = Tables(spark, base_dir)
     return IncrementalWarehouse(spark, root, t.parcel_orders, t.couriers, t.inbound_packages, t.warehouses,
@@ -59,6 +77,14 @@ def stream_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return state.latest("fact_shipment")
 
 
+def stream_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All dashboard figures after the whole stream, kept up to date by the differences that each batch makes."""
+    work = new_work_dir(spark, "stream_dashboard")
+    state = _warehouse_state(spark, base_dir, f"{work}/warehouse", keep_facts=True)
+    start_warehouse_stream(_records(spark, base_dir), state, f"{work}/checkpoint").awaitTermination()
+    return state.dashboard()
+
+
 def stream_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dispatch each order event as it arrives; zones come from the orders' dispatch requests."""
     work = new_work_dir(spark, "stream_dispatch")

@@ -41,14 +41,17 @@ def _publish(events: DataFrame, topic: str, folder: str | None, broker_options:
 
 def book_and_announce(spark: SparkSession, base_dir: str, orders_path: str, topic_folder: str | None = None,
                       broker_options: dict | None = None, messages_path: str | None = None) -> DataFrame:
-    """Book every request, append the orders not stored yet, then publish one order.created event for each of them.
+    """Book the requests not booked yet, append their orders with the request_id, and publish an order.created event each.
+
+    Any number of runs over any slices of the requests books each of them once, with a waybill of its own.
 
     With ``messages_path`` the push notifications that these orders cause are logged there.
     """
-    booked = booking.book_orders(Tables(spark, base_dir).order_requests, keep_request_id=True)
+    stored = spark.createDataFrame([], "request_id long, awb string")
     if table_exists(spark, orders_path):
-        booked = booked.join(spark.read.parquet(orders_path).select("awb"), "awb", "left_anti").select(*booked.columns)
-    append_table(booked.drop("request_id"), orders_path)
+        stored = spark.read.parquet(orders_path).select("request_id", "awb")
+    booked = booking.book_new_orders(Tables(spark, base_dir).order_requests, stored)
+    append_table(booked, orders_path)
     _publish(booking.order_events(booked), TOPICS["order"], topic_folder, broker_options)
     if messages_path:
         append_table(booking.booking_notifications(booked).where("reject_reason IS NULL"), messages_path)
@@ -73,6 +76,17 @@ def dispatch_and_announce(spark: SparkSession, base_dir: str, root: str, version
     return couriers.dispatch_rows(stored)
 
 
+def dispatch_over_time(spark: SparkSession, base_dir: str, root: str, version: int,
+                       topic_folder: str | None = None, broker_options: dict | None = None) -> DataFrame:
+    """Dispatch with releases: store the dispatches and the couriers after them, then publish an event per assignment."""
+    t = Tables(spark, base_dir)
+    assigned = couriers.dispatch_with_releases(t.dispatch_requests, t.courier_requests, t.couriers)
+    stored = spark.read.parquet(write_version(assigned, f"{root}/dispatches", version))
+    write_version(couriers.couriers_after_releases(t.couriers, t.courier_requests, stored), f"{root}/couriers", version)
+    _publish(couriers.dispatch_events(stored), TOPICS["shipping"], topic_folder, broker_options)
+    return couriers.dispatch_rows(stored)
+
+
 def inbound_and_announce(spark: SparkSession, base_dir: str, root: str, version: int,
                          topic_folder: str | None = None, broker_options: dict | None = None) -> DataFrame:
     """Apply inbound scans to the package snapshot as a new version, then publish every scan's event."""
@@ -83,19 +97,22 @@ def inbound_and_announce(spark: SparkSession, base_dir: str, root: str, version:
     return read_latest(spark, f"{root}/packages")
 
 
-def log_notifications(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Append the send log, write the outbox by channel, and count rejected messages by reason."""
+def log_notifications(spark: SparkSession, base_dir: str, root: str, run: int = 0) -> DataFrame:
+    """Append the send log, write the outbox by channel, and count rejected messages by reason.
+
+    A run that is repeated under its number replaces its rows, so no message is logged or sent twice.
+    """
     t = Tables(spark, base_dir)
     validated = notifications.validate_notification_events(t.topic_records)
     msgs = notifications.messages(notifications.render_notifications(validated), t.direct_messages)
     sent = notifications.notification_log(msgs, t.send_outcomes)
-    append_table(sent, f"{root}/log")
-    append_table(sent, f"{root}/outbox", partition_by=["channel"])
+    write_batch(sent, f"{root}/log", run)
+    write_batch(sent, f"{root}/outbox", run, ["channel"])
     rejected = notifications.rejected_messages(msgs).unionByName(
         validated.where("reject_reason IS NOT NULL").groupBy("reject_reason").count()
         .withColumnRenamed("reject_reason", "reason").withColumnRenamed("count", "messages"))
-    append_table(rejected, f"{root}/rejected_counts")
-    return spark.read.parquet(f"{root}/log")
+    write_batch(rejected, f"{root}/rejected_counts", run)
+    return spark.read.parquet(f"{root}/log").drop("batch_id")
 
 
 def refresh_shipments(spark: SparkSession, base_dir: str, root: str, version: int) -> DataFrame:

@@ -92,6 +92,25 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], update_cols:
     return joined.select(*cols)
 
 
+def replace_rows(changes: DataFrame, path: str, keys: list[str], buckets: int = 32) -> None:
+    """Replace or add rows by key in a table partitioned by ``bucket``, a hash of the key.
+
+    Only buckets with a changed key are read and written, by dynamic partition overwrite, and the same changes
+    applied again leave the same table.  ``changes`` has one row per key.
+    """
+    spark = changes.sparkSession
+    changes = changes.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+    rows = changes
+    if table_exists(spark, path):
+        old = spark.read.schema(changes.schema).parquet(path).where(F.col("bucket").isin(touched))
+        rows = changes.unionByName(old.join(changes.select(*keys), keys, "left_anti").select(*changes.columns))
+    if touched:
+        rows.repartition(len(touched), "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket").parquet(path)
+    changes.unpersist()
+
+
 def event_records(events: DataFrame, topic: str, key_col: str = "awb") -> DataFrame:
     """Event rows as broker records: topic, key (the waybill) and the JSON envelope.
 

@@ -40,9 +40,18 @@ def read_event_stream(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(SCHEMAS["topic_records"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Spark streams from a folder or a pattern, not from one file; as a pattern the path may name either.
+    return reader.parquet(_pattern(path))
+
+
+def _pattern(path: str) -> str:
+    """The path as a pattern: Spark streams from a folder or a pattern, not from one file."""
     path = path.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files of a table as they arrive; ``folder`` holds ``<name>.parquet``, a file or a folder."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(_pattern(f"{folder}/{name}.parquet"))
 
 
 def read_events(spark: SparkSession, folder: str | None = None, *,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.locations import LEVELS
-from ..operators import eta, events, warehouse
+from ..operators import eta, events, reports, warehouse
 from ..sources.sinks import read_latest, write_batch, write_version
 
 
@@ -156,7 +156,10 @@ class IncrementalWarehouse:
             fresh_pred = fresh_pred.join(kept, "awb", "left").select(
                 "awb", F.coalesce("kept", "predicted_hours").alias("predicted_hours"))
         fact = warehouse.shipment_fact(fold, fresh_pred)
+        fact = fact.persist()
         self._replace("fact_shipment", fact, touched, batch_id)
+        self._update_totals(fact, previous, touched, batch_id, written)
+        fact.unpersist()
         notes = warehouse.fact_notification(written).withColumn("month", F.floor(F.col("date_key") / 100))
         write_batch(notes, self.path("fact_notification"), batch_id, partition_by=["month"])
         self._grow("dim_warehouse", warehouse.dim_warehouse(self.warehouses, fold, written), ["warehouse_id"],
@@ -166,6 +169,15 @@ class IncrementalWarehouse:
                    ["channel", "event_type"], batch_id)
         self._update_services(written, batch_id)
 
+    def _update_totals(self, fact: DataFrame, previous: DataFrame | None, touched: DataFrame, batch_id: int,
+                       written: DataFrame) -> None:
+        """Correct the dashboard's totals by what the changed shipments counted before and count now."""
+        changes = [reports.shipment_totals(fact), reports.notification_totals(warehouse.fact_notification(written))]
+        if previous is not None:
+            changes.append(reports.shipment_totals(previous.join(touched, "awb", "left_semi"), -1))
+        totals = self.latest("totals", batch_id)
+        self._write("totals", reports.merge_totals(changes if totals is None else [totals, *changes]), batch_id)
+
     def _grow(self, name: str, fresh: DataFrame, keys: list[str], batch_id: int) -> None:
         """Insert-only dimension: rows of new natural keys are added, existing rows stay."""
         old = self.latest(name, batch_id)
@@ -186,13 +198,9 @@ class IncrementalWarehouse:
         write_version(warehouse.dim_service(stored), self.path("dim_service"), batch_id)
 
     def dashboard(self) -> DataFrame | None:
-        """Dashboard record of the latest committed fact version (what a 5-second poll would serve)."""
-        from ..operators.reports import dashboard_snapshot
-        fact = self.latest("fact_shipment")
-        if fact is None:
-            return None
-        notes = self.spark.read.parquet(self.path("fact_notification")).drop("batch_id", "month")
-        return dashboard_snapshot(fact, notes)
+        """Dashboard record after the last batch, for a poll every few seconds: it reads the totals, not the facts."""
+        totals = self.latest("totals")
+        return None if totals is None else reports.dashboard_from_totals(totals)
 
     def batch_handler(self):
         return lambda batch, batch_id: self.apply(batch, batch_id)

@@ -65,3 +65,18 @@ def test_log_receipts_and_rejected_channels(spark):
     assert log == [("M1", False, T0), ("M1", True, later), ("M2", True, T0)]
     rejected = N.rejected_messages(msgs).first()
     assert (rejected.reason, rejected.messages) == ("unknown_channel", 2)
+
+
+def test_mixed_metadata_and_impossible_times_are_malformed(spark):
+    cases = {
+        "good": ({"a": "x", "b": None}, "2024-02-29T23:59:59.123456789Z"), "number first": ({"a": 5, "b": "x"}, None),
+        "number last": ({"a": "x", "b": 5}, None), "type named in a key": ({"a: STRING, b": 1}, None),
+        "nested": ({"a": {"b": "x"}}, None), "list": (["x"], None), "text": ("x", None),
+        "month 13": ({}, "2025-13-05T10:00:00Z"), "day 30 of February": ({}, "2025-02-30T10:00:00Z"),
+        "hour 25": ({}, "2025-01-05T25:00:00+07:00"), "minute 61": ({}, "2025-01-05T10:61:00Z")}
+    rows = [record("tracking", 0, i, {"event_type": "package.delivered", "user_id": "u", "awb": "A", "metadata": meta,
+                                      "occurred_at": at}, T0) for i, (meta, at) in enumerate(cases.values())]
+    validated = N.validate_notification_events(frame(spark, "topic_records", rows))
+    reasons = dict(zip(cases, (r.reject_reason for r in validated.orderBy("offset").collect())))
+    assert reasons == {name: None if name == "good" else "malformed" for name in cases}
+    assert N.render_notifications(validated).count() == 1
