@@ -32,7 +32,7 @@ BLOCK_BYTES = 8_000_000
 GATHERED = 250_000
 # What a Python worker remembers, about 200 bytes each: units with their ids, in two generations of this size, and
 # words made of several units.
-UNITS, WORDS = 120_000, 60_000
+UNITS, WORDS = 40_000, 20_000
 
 
 class Encoder:
