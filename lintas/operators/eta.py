@@ -65,16 +65,19 @@ def _as_fact_measure(c: Column) -> Column:
     return c.cast("decimal(18,4)").cast("double")
 
 
+def training_features() -> list[Column]:
+    """The model's features, from the columns of an order."""
+    return [_as_fact_measure(F.col("distance")).alias("distance_km"),
+            _as_fact_measure(F.col("package_weight")).alias("package_weight"),
+            _as_fact_measure(volumetric_weight(F.col("package_length"), F.col("package_width"),
+                                               F.col("package_height"))).alias("volumetric_weight"),
+            is_express(F.col("service_type")).alias("is_express")]
+
+
 def eta_training_set(fold: DataFrame) -> DataFrame:
     """Delivered shipments (status exactly DELIVERED) with a delivery time."""
     return fold.where((F.col("order_status") == "DELIVERED") & F.col(TARGET).isNotNull()).select(
-        "awb",
-        _as_fact_measure(F.col("distance")).alias("distance_km"),
-        _as_fact_measure(F.col("package_weight")).alias("package_weight"),
-        _as_fact_measure(volumetric_weight(F.col("package_length"), F.col("package_width"),
-                                           F.col("package_height"))).alias("volumetric_weight"),
-        is_express(F.col("service_type")).alias("is_express"),
-        F.col(TARGET), "delivered_at")
+        "awb", *training_features(), F.col(TARGET), "delivered_at")
 
 
 def moment_sums(training: DataFrame, *group_cols: str) -> DataFrame:
@@ -185,15 +188,22 @@ def eta_walk_forward(fold: DataFrame, training: DataFrame) -> DataFrame:
     waybills = fold.select("awb", F.to_date("started_at").alias("day"), "distance", "package_weight",
                            "package_length", "package_width", "package_height", "service_type")
     models = daily_models(training, waybills)
-    scored = waybills.join(models, "day", "left")
+    return score_with_own_model(waybills.join(models, "day", "left"))
+
+
+def score_with_own_model(waybills: DataFrame, *more: str) -> DataFrame:
+    """Predicted hours of orders that each carry the coefficients of their model, null for the heuristic.
+
+    ``training_rows`` is the number of rows behind the model; ``more`` names further columns to keep.
+    """
     vol = volumetric_weight(F.col("package_length"), F.col("package_width"), F.col("package_height"))
     has_model = F.col("intercept").isNotNull()
     coef = F.struct(*[F.col(c) for c in MODEL_COLUMNS if c != "n_rows"])
-    scored = scored.withColumn("coef", coef)
+    scored = waybills.withColumn("coef", coef)
     return scored.select(
         "awb", F.coalesce("training_rows", F.lit(0)).cast("bigint").alias("training_rows"),
         F.when(has_model, model_prediction("coef", F.col("distance"), F.col("package_weight"), vol,
                                            is_express(F.col("service_type"))))
         .otherwise(heuristic_hours(F.col("distance"), F.col("package_weight"), F.col("service_type")))
         .alias("predicted_hours"),
-        F.when(has_model, F.lit("model")).otherwise(F.lit("heuristic")).alias("source"))
+        F.when(has_model, F.lit("model")).otherwise(F.lit("heuristic")).alias("source"), *more)

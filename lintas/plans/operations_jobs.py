@@ -162,6 +162,12 @@ def assign_storage_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return hubs.assign_storage_zones(Tables(spark, base_dir).inbound_packages)
 
 
+def package_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hub package after the inbound scans, with status, handling instructions and storage zone."""
+    t = Tables(spark, base_dir)
+    return hubs.package_snapshot(t.inbound_packages, t.hub_requests)
+
+
 def inbound_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return hubs.inbound_events(Tables(spark, base_dir).hub_requests)
 

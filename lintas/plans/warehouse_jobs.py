@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.locations import normalized_location
 from ..functions.timefmt import date_key
-from ..operators import eta, events, reports, skew, warehouse
+from ..operators import eta, eta_replay, events, reports, skew, warehouse
 from ..operators.booking import promised_times
 from ..session import checkpoint_root
 from ..sources.tables import Tables
@@ -213,6 +213,12 @@ def eta_walk_forward(spark: SparkSession, base_dir: str) -> DataFrame:
     return Warehouse(spark, base_dir, materialize=True).walk_forward
 
 
+def eta_per_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each customer would have been told at booking by a model refitted after every delivery."""
+    w = Warehouse(spark, base_dir, materialize=True)
+    return eta_replay.eta_per_delivery(w.log, w.fold, w.t.couriers, w.hot)
+
+
 def kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.kpi_totals(Warehouse(spark, base_dir).fact())
 

@@ -89,9 +89,11 @@ def dispatch_over_time(spark: SparkSession, base_dir: str, root: str, version: i
 
 def inbound_and_announce(spark: SparkSession, base_dir: str, root: str, version: int,
                          topic_folder: str | None = None, broker_options: dict | None = None) -> DataFrame:
-    """Apply inbound scans to the package snapshot as a new version, then publish every scan's event."""
+    """Apply inbound scans to the latest package snapshot as a new version, then publish every scan's event."""
     t = Tables(spark, base_dir)
-    write_version(hubs.process_inbound(t.inbound_packages, t.hub_requests), f"{root}/packages", version)
+    stored = read_latest(spark, f"{root}/packages", before=version)
+    packages = t.inbound_packages if stored is None else stored
+    write_version(hubs.package_snapshot(packages, t.hub_requests), f"{root}/packages", version)
     events = hubs.inbound_events(t.hub_requests).withColumn("user_id", F.lit(INBOUND_EVENT_USER))
     _publish(events, TOPICS["tracking"], topic_folder, broker_options)
     return read_latest(spark, f"{root}/packages")
