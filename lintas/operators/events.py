@@ -257,39 +257,84 @@ def replay_dead_letters(letters: DataFrame, decoded: DataFrame, orders: DataFram
 RETRY_PAUSES = (0, 1, 3, 7, 15)
 
 
-def event_retries(records: DataFrame, orders: DataFrame, couriers: DataFrame, courier_requests: DataFrame,
-                  pause_seconds: int = 3600, hot: DataFrame | None = None) -> DataFrame:
-    """Records whose first try fails, with the try that settles them: ``applied``, or ``dead`` after the last.
+def _readiness(records: DataFrame, log: DataFrame, orders: DataFrame, couriers: DataFrame,
+               courier_requests: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Decoded ``records`` with the time from which each can be applied, ``ready``, null while it cannot.
 
-    A record can be applied once its waybill is booked and announced on the order topic and, for dispatches, its
-    courier is registered.  ``hot`` (column ``awb``) names waybills whose records are spread over several tasks.
+    A record needs its waybill to be booked and announced in ``log`` on the order topic and, for dispatches, its
+    courier to be registered.
     """
-    decoded = decode_events(records, lean=True).withColumn("route", topic_route(F.col("topic")))
     # A record without a waybill or courier gets a key of its own, which matches nothing and gathers nowhere.
     own = F.concat_ws(":", F.lit("\u0000"), "topic", "partition", "offset")
-    waybill = F.when(~F.col("malformed") & F.col("route").isNotNull(), _waybill(F.col("route")))
-    rows = decoded.select("topic", "partition", "offset", "record_ts", "route", F.coalesce(waybill, own).alias("awb"),
-                          F.coalesce(blank_to_null(_lean_meta("courier_id")), own).alias("courier_id"))
-    announced = (rows.where("route = 'order'").groupBy("awb").agg(F.min("record_ts").alias("announced_at"))
-                 .join(orders.select("awb"), "awb", "left_semi"))
+
+    def keyed(source: DataFrame) -> DataFrame:
+        decoded = decode_events(source, lean=True).withColumn("route", topic_route(F.col("topic")))
+        waybill = F.when(~F.col("malformed") & F.col("route").isNotNull(), _waybill(F.col("route")))
+        return decoded.select("topic", "partition", "offset", "record_ts", "route", "malformed", waybill.isNotNull().alias(
+            "named"), F.coalesce(waybill, own).alias("awb"),
+            F.coalesce(blank_to_null(_lean_meta("courier_id")), own).alias("courier_id"))
+
+    announced = (orders.select("awb").distinct().join(keyed(log).where("route = 'order'").groupBy("awb").agg(
+        F.min("record_ts").alias("announced_at")), "awb", "left").withColumn("booked", F.lit(True)))
     always = F.lit("0001-01-01").cast("timestamp_ntz")
     registered = couriers.select(F.col("id").alias("courier_id"), always.alias("at")).unionByName(
         courier_requests.where("kind = 'register'").select("courier_id", F.col("requested_at").alias("at"))).groupBy(
         "courier_id").agg(F.min("at").alias("registered_at"))
-    known = salted_join(rows, announced, "awb", hot, [F.col("partition"), F.col("offset")], "left")
+    known = salted_join(keyed(records), announced, "awb", hot, [F.col("partition"), F.col("offset")], "left")
     shipping = known.where("route = 'shipping'").join(registered, "courier_id", "left")
     others = known.where("NOT route <=> 'shipping'").withColumn("registered_at", always)
     ready = F.when(F.col("announced_at").isNotNull() & F.col("registered_at").isNotNull(),
                    F.greatest("announced_at", "registered_at"))
+    return shipping.unionByName(others).withColumn("ready", ready)
+
+
+def _settled(ready: DataFrame, pause_seconds: int) -> DataFrame:
+    """Add ``s``: outcome, number and time of the try that settles each record."""
     tries = [F.timestamp_add("SECOND", F.lit(n * pause_seconds), F.col("record_ts")) for n in RETRY_PAUSES]
-    settled = F.coalesce(*[F.when(at >= F.col("ready"), F.struct(F.lit("applied").alias("outcome"), F.lit(n).alias(
-        "attempts"), at.alias("settled_at"))) for n, at in enumerate(tries, 1)],
-        F.struct(F.lit("dead").alias("outcome"), F.lit(len(tries)).alias("attempts"), tries[-1].alias("settled_at")))
-    return (shipping.unionByName(others).withColumn("ready", ready).withColumn("s", settled)
-            .where("NOT (s.outcome = 'applied' AND s.attempts = 1)")
+    return ready.withColumn("s", F.coalesce(*[F.when(at >= F.col("ready"), F.struct(F.lit("applied").alias(
+        "outcome"), F.lit(n).alias("attempts"), at.alias("settled_at"))) for n, at in enumerate(tries, 1)],
+        F.struct(F.lit("dead").alias("outcome"), F.lit(len(tries)).alias("attempts"), tries[-1].alias("settled_at"))))
+
+
+def event_retries(records: DataFrame, orders: DataFrame, couriers: DataFrame, courier_requests: DataFrame,
+                  pause_seconds: int = 3600, hot: DataFrame | None = None) -> DataFrame:
+    """Records whose first try fails, with the try that settles them: ``applied``, or ``dead`` after the last.
+
+    ``hot`` (column ``awb``) names waybills whose records are spread over several tasks.
+    """
+    ready = _readiness(records, records, orders, couriers, courier_requests, hot)
+    return (_settled(ready, pause_seconds).where("NOT (s.outcome = 'applied' AND s.attempts = 1)")
             .select("topic", "partition", "offset", "s.outcome", "s.attempts", "s.settled_at"))
 
 
+def abandoned_records(records: DataFrame, orders: DataFrame, couriers: DataFrame, courier_requests: DataFrame,
+                      pause_seconds: int = 3600, hot: DataFrame | None = None) -> DataFrame:
+    """The whole record of every event that no try could apply, with why it could not when it was given up.
+
+    Keys and values are those of the broker, character for character.  Copies of a record stay copies.
+    """
+    ready = _readiness(records, records, orders, couriers, courier_requests, hot)
+    dead = _settled(ready, pause_seconds).where("s.outcome = 'dead'")
+    reason = (F.when(F.col("malformed"), "malformed").when(~F.col("named"), "no_waybill")
+              .when(F.col("booked").isNull(), "unknown_order")
+              .when(F.coalesce(F.col("registered_at") <= F.col("s.settled_at"), F.lit(False)), "before_order")
+              .otherwise("unknown_courier"))
+    keys = ["topic", "partition", "offset"]
+    letters = dead.select(*keys, reason.alias("reason"), F.col("s.settled_at").alias("failed_at")).dropDuplicates(keys)
+    return records.join(letters, keys).select(F.col("topic").alias("source_topic"), "partition", "offset", "key",
+                                              "value", "reason", "failed_at")
+
+
+def repaired_letters(letters: DataFrame, log: DataFrame, orders: DataFrame, couriers: DataFrame,
+                     courier_requests: DataFrame) -> DataFrame:
+    """Letters of :func:`abandoned_records` that could be applied now, whatever the time."""
+    records = letters.select(F.col("source_topic").alias("topic"), "partition", "offset", "key", "value",
+                             F.col("failed_at").alias("timestamp"))
+    ready = _readiness(records, log, orders, couriers, courier_requests).where("ready IS NOT NULL").select(
+        F.col("topic").alias("source_topic"), "partition", "offset")
+    return letters.join(ready, ["source_topic", "partition", "offset"], "left_semi")
+
+
 BUSIEST_WAYBILLS = 20
 
 

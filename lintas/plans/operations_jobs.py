@@ -257,6 +257,13 @@ def event_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.event_retries(t.topic_records, t.parcel_orders, t.couriers, t.courier_requests, hot=hot)
 
 
+def dead_letter_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that were given up on, whole and with the reason, as the dead-letter topic gets them."""
+    t = Tables(spark, base_dir)
+    hot = skew.hot_keys_if_any(t.topic_records.select(F.col("key").alias("awb")), "awb")
+    return events.abandoned_records(t.topic_records, t.parcel_orders, t.couriers, t.courier_requests, hot=hot)
+
+
 def service_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Waybills on which the services disagree, one row per gap."""
     t = Tables(spark, base_dir)

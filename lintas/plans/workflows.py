@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import operations_jobs, warehouse_jobs
 from ..operators import booking, couriers, events, hubs, notifications, tracking
 from ..operators.events import TOPICS
-from ..sources.sinks import (append_table, publish_events, read_latest, table_exists, upsert, write_batch,
+from ..sources.sinks import (append_table, publish_events, publish_records, read_latest, table_exists, upsert, write_batch,
                              write_version)
 from ..sources.tables import Tables
 
@@ -27,6 +27,8 @@ INBOUND_EVENT_USER = "hub-notifier"
 # Fact columns that dispatch events own; a reload of the orders leaves them alone.
 DISPATCH_MEASURES = {"courier_id", "driver_earnings", "driver_rating"}
 
+DEAD_LETTER_TOPIC = "logistics.events.dead-letter"
+
 log = logging.getLogger(__name__)
 
 
@@ -209,3 +211,30 @@ def store_exhausted_events(spark: SparkSession, base_dir: str, root: str, versio
     if stored is not None:
         dead = stored.unionByName(dead.join(stored, ["topic", "partition", "offset"], "left_anti"))
     return spark.read.parquet(write_version(dead, f"{root}/dead_letters", version))
+
+
+def publish_dead_letters(spark: SparkSession, base_dir: str, root: str, batch: int, topic_folder: str | None = None,
+                         broker_options: dict | None = None) -> DataFrame:
+    """Store abandoned events that no earlier batch has, and publish each of them once to the dead-letter topic.
+
+    A message holds the whole record, its place and the reason as JSON, under the record's own key.
+    """
+    keys = ["source_topic", "partition", "offset"]
+    letters = _insert(spark, operations_jobs.dead_letter_topic(spark, base_dir).dropDuplicates(keys), f"{root}/letters",
+                      batch, keys)
+    new = letters.where(F.col("batch_id") == batch).drop("batch_id")
+    publish_records(new.select(F.lit(DEAD_LETTER_TOPIC).alias("topic"), "key", F.to_json(F.struct(*new.columns)).alias(
+        "value")), folder=topic_folder, broker_options=broker_options)
+    return letters
+
+
+def replay_letters(spark: SparkSession, base_dir: str, root: str, batch: int, topic_folder: str | None = None,
+                   broker_options: dict | None = None) -> DataFrame:
+    """Send stored letters whose cause is fixed back to their topics, each once, and return all that were sent."""
+    t = Tables(spark, base_dir)
+    letters = spark.read.parquet(f"{root}/letters").drop("batch_id")
+    fixed = events.repaired_letters(letters, t.topic_records, t.parcel_orders, t.couriers, t.courier_requests)
+    sent = _insert(spark, fixed, f"{root}/replayed", batch, ["source_topic", "partition", "offset"])
+    publish_records(sent.where(F.col("batch_id") == batch).select(F.col("source_topic").alias("topic"), "key", "value"),
+                    folder=topic_folder, broker_options=broker_options)
+    return sent

@@ -128,7 +128,11 @@ def event_records(events: DataFrame, topic: str, key_col: str = "awb") -> DataFr
 def publish_events(events: DataFrame, topic: str, *, broker_options: dict | None = None,
                    folder: str | None = None, key_col: str = "awb") -> None:
     """Publish envelopes as JSON keyed by waybill, to the broker or to a record folder."""
-    records = event_records(events, topic, key_col)
+    publish_records(event_records(events, topic, key_col), broker_options=broker_options, folder=folder)
+
+
+def publish_records(records: DataFrame, *, broker_options: dict | None = None, folder: str | None = None) -> None:
+    """Send records (topic, key, value) to the broker or to a record folder."""
     if broker_options is not None:
         records.write.format("kafka").options(**broker_options).save()
     else:
