@@ -119,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
             used = sorted({p[1] for p in left})
             names, ids = [names[i] for i in used], [ids[i] for i in used]
             pieces = [(length, used.index(doc), start) for length, doc, start in left]
+            pa.default_memory_pool().release_unused()  # the worker lives on and later stages need the room
         if pieces:
             yield rows([(tiers[-1], pieces)])
 
