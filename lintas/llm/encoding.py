@@ -31,14 +31,15 @@ BLOCK_BYTES = 8_000_000
 # Words whose ids are gathered at once.
 GATHERED = 250_000
 # What a Python worker remembers, about 200 bytes each: units with their ids, in two generations of this size, and
-# words made of several units.
-UNITS, WORDS = 40_000, 20_000
+# half as many words made of several units.  Fewer take less memory and more time; the ids are the same.
+REMEMBERED = 500_000
 
 
 class Encoder:
     """Encodes texts to 16-bit ids; ``name`` is one of ``FILES`` in ``folder`` (default ``TOKENIZER_DIR``)."""
 
-    def __init__(self, name: str, folder: str | None = None):
+    def __init__(self, name: str, folder: str | None = None, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.pattern = FILES[name]
         self.spaced = " " in self.pattern.pattern[:2]  # the space before a word is part of its ids
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
@@ -55,7 +56,7 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, units: list[str]) -> None:
-        if len(self.units) + len(units) > UNITS:
+        if len(self.units) + len(units) > self.remembered:
             self.older, self.units = self.units, {}
         simple = [u for u in units if u.isascii() and u.lstrip(" ").isalpha() and (self.spaced or u.islower())]
         others = list(set(units).difference(simple))
@@ -80,7 +81,7 @@ class Encoder:
         self.units.update(found)
         found |= {u: self.units[u] for u in needed & self.units.keys()}
         self._learn(list(needed - found.keys()))
-        if len(self.words) + len(parts) > WORDS:
+        if len(self.words) + len(parts) > self.remembered // 2:
             self.words.clear()
         for i, own in parts.items():
             codes[i] = b"".join([found[u] if u in found else self.units[u] for u in own])
@@ -136,6 +137,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(name: str, folder: str | None = None) -> Encoder:
+def shared_encoder(name: str, folder: str | None = None, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of this process; tasks that run one after another in a worker share what it remembers."""
-    return Encoder(name, folder)
+    return Encoder(name, folder, remembered)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import text_blocks
-from .encoding import BLOCK_BYTES, shared_encoder
+from .encoding import BLOCK_BYTES, REMEMBERED, shared_encoder
 
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
@@ -78,15 +78,16 @@ def step_groups(windows: list[tuple[int, list[Piece]]], step_tokens: int = STEP_
 
 
 def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokenizer_dir: str | None = None,
-                   end_id: int = END_ID, tiers: tuple[int, ...] = TIERS) -> DataFrame:
+                   end_id: int = END_ID, tiers: tuple[int, ...] = TIERS, remembered: int = REMEMBERED) -> DataFrame:
     """Pack whole texts, each with ``end_id`` behind it, into sequences of at most the longest tier.
 
     Returns one row per piece: doc_id, start (in the document), length, ids (little-endian unsigned 32-bit),
     doc_tokens, sequence_id, offset (in the sequence), tier and step_group.  Null and empty texts are the end id
     alone.  Rows with a null or repeated doc_id are packed like all others.
+    ``remembered`` bounds the words whose ids each Python worker keeps.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, tokenizer_dir)
+        encoder = shared_encoder(tokenizer, tokenizer_dir, remembered)
         base = TaskContext.get().partitionId() << 32
         names, ids, pieces, sequences, groups = [], [], [], 0, 0
 
