@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents that are left into training sequences, with their token ids."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, remembered=40_000)  # earlier stages have filled the executors' memory
 
 
 STAGES = [
